@@ -1,0 +1,8 @@
+SELECT CAST(row_number() OVER (ORDER BY min(ModelYear)) AS INTEGER) AS Rank,
+       EVEra, Decade,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange,
+       CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,
+       CAST(count(*) FILTER (WHERE EVTypeKey = 2) AS BIGINT) AS PHEVCount
+FROM fact_rows
+GROUP BY EVEra, Decade

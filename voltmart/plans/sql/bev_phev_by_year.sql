@@ -1,0 +1,6 @@
+SELECT CAST(row_number() OVER (ORDER BY ModelYear, EVTypeCode) AS INTEGER) AS Rank,
+       ModelYear, EVEra, EVTypeCode,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange
+FROM fact_rows
+GROUP BY ModelYear, EVEra, EVTypeCode

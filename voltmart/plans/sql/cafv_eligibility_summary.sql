@@ -1,0 +1,11 @@
+SELECT CAST(row_number() OVER (ORDER BY EVTypeCode, count(*) DESC, CAFVShortLabel) AS INTEGER) AS Rank,
+       EVTypeCode, CAFVShortLabel, IsEligible,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange
+FROM (
+  SELECT *,
+    CASE CAFVKey WHEN 1 THEN 'Eligible' WHEN 2 THEN 'Not Eligible' WHEN 3 THEN 'Unknown' END AS CAFVShortLabel,
+    CASE CAFVKey WHEN 1 THEN 'yes' WHEN 2 THEN 'no' WHEN 3 THEN 'unknown' END AS IsEligible
+  FROM fact_rows WHERE CAFVKey IS NOT NULL
+)
+GROUP BY EVTypeCode, CAFVShortLabel, IsEligible

@@ -1,0 +1,8 @@
+, counts AS (
+  SELECT Make, ModelYear, CAST(count(*) AS BIGINT) AS Registrations FROM fact_rows GROUP BY Make, ModelYear
+)
+SELECT c.Make, c.ModelYear, c.Registrations,
+       CAST(coalesce(p.Registrations, 0) AS BIGINT) AS PrevYearRegistrations,
+       CASE WHEN coalesce(p.Registrations, 0) > 0
+            THEN (c.Registrations - p.Registrations) / CAST(p.Registrations AS DOUBLE) END AS GrowthRate
+FROM counts c LEFT JOIN counts p ON p.Make = c.Make AND p.ModelYear = c.ModelYear - 1

@@ -1,0 +1,8 @@
+SELECT Make, Model,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       min(ElectricRange) AS MinElectricRange,
+       max(ElectricRange) AS MaxElectricRange,
+       CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange,
+       CAST(count(*) FILTER (WHERE ElectricRange = 0) AS BIGINT) AS ZeroRangeRows
+FROM fact_rows
+GROUP BY Make, Model

@@ -1,0 +1,8 @@
+SELECT Make,
+       CAST(count(*) AS BIGINT) AS PricedRegistrations,
+       min(BaseMSRP) AS MinMSRP,
+       max(BaseMSRP) AS MaxMSRP,
+       CAST(sum(BaseMSRP) // count(BaseMSRP) AS BIGINT) AS AvgMSRP
+FROM fact_rows
+WHERE BaseMSRP > 0
+GROUP BY Make

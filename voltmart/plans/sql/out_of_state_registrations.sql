@@ -1,0 +1,7 @@
+SELECT State, StateLabel,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,
+       CAST(count(*) FILTER (WHERE EVTypeKey = 2) AS BIGINT) AS PHEVCount
+FROM fact_rows
+WHERE StateLabel <> 'Washington'
+GROUP BY State, StateLabel

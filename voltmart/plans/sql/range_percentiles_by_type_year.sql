@@ -1,0 +1,6 @@
+SELECT EVTypeCode, ModelYear,
+       CAST(count(ElectricRange) AS BIGINT) AS RangeCount,
+       CAST(quantile_disc(ElectricRange, 0.5) AS INTEGER) AS MedianRange,
+       CAST(quantile_disc(ElectricRange, 0.9) AS INTEGER) AS P90Range
+FROM fact_rows
+GROUP BY EVTypeCode, ModelYear

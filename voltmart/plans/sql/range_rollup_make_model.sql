@@ -1,0 +1,6 @@
+SELECT CAST(CASE grouping(Make, Model) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS Level,
+       Make, Model,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange
+FROM fact_rows
+GROUP BY ROLLUP (Make, Model)

@@ -1,0 +1,6 @@
+SELECT City, County, State, PostalCode,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,
+       CAST(count(*) FILTER (WHERE EVTypeKey = 2) AS BIGINT) AS PHEVCount
+FROM fact_rows
+GROUP BY City, County, State, PostalCode

@@ -1,0 +1,10 @@
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, County, State) AS INTEGER) AS Rank,
+         County, State,
+         CAST(count(*) AS BIGINT) AS Registrations,
+         CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange,
+         CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,
+         CAST(count(*) FILTER (WHERE EVTypeKey = 2) AS BIGINT) AS PHEVCount
+  FROM fact_rows
+  GROUP BY County, State
+) WHERE Rank <= 15

@@ -1,0 +1,5 @@
+SELECT CAST(grouping(EVTypeCode, EVEra, StateLabel) AS INTEGER) AS GroupingId,
+       EVTypeCode, EVEra, StateLabel,
+       CAST(count(*) AS BIGINT) AS Registrations
+FROM fact_rows
+GROUP BY CUBE (EVTypeCode, EVEra, StateLabel)

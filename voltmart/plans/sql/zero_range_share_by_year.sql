@@ -1,0 +1,7 @@
+SELECT ModelYear, EVTypeCode,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(count(*) FILTER (WHERE ElectricRange = 0) AS BIGINT) AS ZeroRangeRows,
+       CAST(count(*) FILTER (WHERE ElectricRange IS NULL) AS BIGINT) AS NullRangeRows,
+       CAST(count(*) FILTER (WHERE ElectricRange = 0) AS DOUBLE) / count(*) AS ZeroRangeShare
+FROM fact_rows
+GROUP BY ModelYear, EVTypeCode
