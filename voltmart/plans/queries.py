@@ -8,14 +8,39 @@ tables.
 
 from __future__ import annotations
 
+import logging
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from voltmart.operators import reports
-from voltmart.operators.cleaning import prepare_registrations, quarantine_rejected, staged_registrations
+from voltmart.functions.text import trim_spaces
+from voltmart.operators import geo, providers, quality, reports, reshape
+from voltmart.operators.cleaning import (
+    clean_rows,
+    keep_condition,
+    prepare_registrations,
+    quarantine_rejected,
+    staged_registrations,
+    staging_rows,
+)
 from voltmart.plans.warehouse import table_row_counts, warehouse_for
-from voltmart.schemas import CLEAN_COLUMNS, FACT_COLUMNS
-from voltmart.sources.tables import read_registrations
+from voltmart.schemas import (
+    CLEAN_COLUMNS,
+    CLEAN_WIDTHS,
+    DELIMITER_AUDIT_COLUMNS,
+    FACT_COLUMNS,
+    STAGING_WIDTHS,
+    WAREHOUSE_KEYS,
+)
+from voltmart.session import output_dir
+from voltmart.sources import delivered_csv, report_csv
+from voltmart.sources.store import replace_table
+from voltmart.sources.tables import read_csv_lines, read_registrations, read_utility_aliases
+from voltmart.streaming import csv_deliveries
+
+log = logging.getLogger(__name__)
 
 
 def clean_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +140,192 @@ range_rollup_make_model = _report(reports.range_rollup_make_model)
 type_era_state_cube = _report(reports.type_era_state_cube)
 out_of_state_registrations = _report(reports.out_of_state_registrations)
 range_percentiles_by_type_year = _report(reports.range_percentiles_by_type_year)
+
+
+def era_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The era-and-decade report merged into one row per era."""
+    return reshape.era_rollup(reports.adoption_by_era(warehouse_for(spark, data_dir)))
+
+
+def chart_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.chart_makes(reports.registrations_by_make(warehouse_for(spark, data_dir)))
+
+
+def chart_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.chart_counties(reports.top_counties(warehouse_for(spark, data_dir)))
+
+
+def chart_cafv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.chart_cafv(reports.cafv_eligibility_summary(warehouse_for(spark, data_dir)))
+
+
+def chart_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    aliases = read_utility_aliases(spark, data_dir)
+    return reshape.chart_utilities(
+        reports.top_utilities(warehouse_for(spark, data_dir)), aliases, aliases.select(F.lit(1)).count()
+    )
+
+
+def chart_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.chart_eras(era_rollup(spark, data_dir))
+
+
+def _prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_registrations(read_registrations(spark, data_dir))
+
+
+def delimiter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commas left in the prepared text columns; logs a warning per affected column."""
+    audit = quality.delimiter_audit(_prepared_rows(spark, data_dir), DELIMITER_AUDIT_COLUMNS)
+    warn_commas(audit)
+    return audit
+
+
+def warn_commas(audit: DataFrame) -> None:
+    for row in audit.filter(F.col("RowsWithComma") > 0).collect():
+        log.warning("%s still has %d rows with commas", row["ColumnName"], row["RowsWithComma"])
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    return quality.check_primary_keys(wh.tables, WAREHOUSE_KEYS)
+
+
+FACT_FOREIGN_KEYS = [
+    ("VehicleKey", "dimVehicle"),
+    ("LocationKey", "dimLocation"),
+    ("EVTypeKey", "dimEVType"),
+    ("CAFVKey", "dimCAFV"),
+    ("UtilityKey", "dimUtility"),
+    ("DateKey", "dimDate"),
+]
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    dims = [(fk, wh.tables[d], fk) for fk, d in FACT_FOREIGN_KEYS]
+    return quality.check_foreign_keys(wh.fact, dims, {fk: wh.rows[d] for fk, d in FACT_FOREIGN_KEYS})
+
+
+def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    staged = staged_registrations(read_registrations(spark, data_dir))
+    return quality.check_column_limits(staged, "staging", STAGING_WIDTHS).unionByName(
+        quality.check_column_limits(wh.clean, "clean", CLEAN_WIDTHS)
+    )
+
+
+def duplicate_registration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_registration_audit(read_registrations(spark, data_dir)).select(
+        "dol_vehicle_id", "Rows", "DistinctVersions", "ExactRepeats"
+    )
+
+
+def vin_prefix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.vin_prefix_conflicts(warehouse_for(spark, data_dir).clean).select(
+        "VIN", "DistinctMakeModels", "Rows"
+    )
+
+
+def make_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.make_name_variants(warehouse_for(spark, data_dir).clean)
+
+
+def _clean_filtered_raw(spark: SparkSession, data_dir: str, extra: tuple[str, ...]) -> DataFrame:
+    """Raw rows passing the cleaning filter, with staged columns plus the named raw ones."""
+    staged = staged_registrations(read_registrations(spark, data_dir), keep=extra)
+    return staged.filter(keep_condition())
+
+
+def utility_all_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _clean_filtered_raw(spark, data_dir, ("electric_utility",))
+    return providers.utility_all_providers(providers.provider_lists(rows))
+
+
+def utility_service_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _clean_filtered_raw(spark, data_dir, ("electric_utility",))
+    return providers.utility_service_components(providers.provider_lists(rows))
+
+
+def county_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _clean_filtered_raw(spark, data_dir, ("vehicle_location",)).select(
+        trim_spaces("County").alias("County"), trim_spaces("State").alias("State"), "vehicle_location"
+    )
+    return geo.county_centroids(rows)
+
+
+def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _clean_filtered_raw(spark, data_dir, ("vehicle_location",))
+    return geo.location_clusters(rows)
+
+
+REPORT_SCHEMAS = {
+    "registrations_by_make": "Make string, Registrations bigint, AvgElectricRange bigint, MaxElectricRange int",
+    "bev_phev_by_year": "ModelYear int, EVEra string, EVTypeCode string, Registrations bigint, AvgElectricRange bigint",
+    "top_counties": "County string, State string, Registrations bigint, AvgElectricRange bigint, BEVCount bigint, PHEVCount bigint",
+    "cafv_eligibility_summary": "EVTypeCode string, CAFVShortLabel string, IsEligible string, Registrations bigint, AvgElectricRange bigint",
+    "top_utilities": "UtilityLabel string, Registrations bigint, AvgElectricRange bigint, BEVCount bigint, PHEVCount bigint",
+    "adoption_by_era": "EVEra string, Decade string, Registrations bigint, AvgElectricRange bigint, BEVCount bigint, PHEVCount bigint",
+}
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six reports as headerless ordered CSV files; one row per file with its line count."""
+    wh = warehouse_for(spark, data_dir)
+    folder = output_dir(spark, "reports", data_dir)
+    written = []
+    for name in REPORT_SCHEMAS:
+        path = posixpath.join(folder, name)
+        report_csv.export_report(getattr(reports, name)(wh), path)
+        lines = spark.read.text(path).filter(F.col("value") != "").count()
+        written.append((name, lines))
+    return spark.createDataFrame(written, "Report string, Rows bigint")
+
+
+def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export registrations by make, then read the file back with its declared columns."""
+    wh = warehouse_for(spark, data_dir)
+    path = posixpath.join(output_dir(spark, "reports", data_dir), "registrations_by_make")
+    report_csv.export_report(reports.registrations_by_make(wh), path)
+    schema = T.StructType.fromDDL(REPORT_SCHEMAS["registrations_by_make"])
+    return report_csv.read_report(spark, path, schema)
+
+
+def _classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivered_csv.classify_lines(read_csv_lines(spark, data_dir))
+
+
+def preprocess_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines to load-ready records; writes records, quarantine and audit."""
+    folder = output_dir(spark, "csv", data_dir)
+    classified = _classified_lines(spark, data_dir)
+    replace_table(delivered_csv.quarantined_lines(classified), posixpath.join(folder, "quarantine"))
+    replace_table(delivered_csv.delivery_audit(classified), posixpath.join(folder, "audit"))
+    prepared = replace_table(delivered_csv.prepared_records(classified), posixpath.join(folder, "prepared"))
+    warn_commas(quality.delimiter_audit(prepared, DELIMITER_AUDIT_COLUMNS))
+    return prepared
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared CSV records loaded into the typed staging table ('' text back to null)."""
+    folder = output_dir(spark, "csv", data_dir)
+    prepared = preprocess_raw_csv(spark, data_dir)
+    return replace_table(staging_rows(prepared), posixpath.join(folder, "staging"))
+
+
+def clean_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning rules applied to staged CSV records, keeping file and line lineage."""
+    return clean_rows(load_staging(spark, data_dir), keep=("file_name", "line_number"))
+
+
+def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row per delivered file; written next to the quarantined lines."""
+    folder = output_dir(spark, "csv", data_dir)
+    classified = _classified_lines(spark, data_dir)
+    replace_table(delivered_csv.quarantined_lines(classified), posixpath.join(folder, "quarantine"))
+    return replace_table(delivered_csv.delivery_audit(classified), posixpath.join(folder, "audit"))
+
+
+def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming ingest of delivered lines, run over all lines delivered so far."""
+    return csv_deliveries.ingest_csv_deliveries(spark, data_dir)
