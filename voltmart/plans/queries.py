@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmart.functions.text import trim_spaces
-from voltmart.operators import geo, providers, quality, reports, reshape
+from voltmart.operators import changes, geo, providers, quality, reports, reshape
 from voltmart.operators.cleaning import (
     clean_rows,
     keep_condition,
@@ -37,8 +37,8 @@ from voltmart.schemas import (
 from voltmart.session import output_dir
 from voltmart.sources import delivered_csv, report_csv
 from voltmart.sources.store import replace_table
-from voltmart.sources.tables import read_csv_lines, read_registrations, read_utility_aliases
-from voltmart.streaming import csv_deliveries
+from voltmart.sources.tables import read_changes, read_csv_lines, read_registrations, read_utility_aliases
+from voltmart.streaming import change_feed, csv_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -329,3 +329,41 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming ingest of delivered lines, run over all lines delivered so far."""
     return csv_deliveries.ingest_csv_deliveries(spark, data_dir)
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.distinct_changes(read_changes(spark, data_dir))
+
+
+def dedup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed deduplicated by a restartable stream."""
+    return change_feed.dedup_change_feed(spark, data_dir)
+
+
+def apply_registration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the registration records and store the current table."""
+    current = changes.apply_changes(read_registrations(spark, data_dir), _changes(spark, data_dir))
+    return replace_table(current, posixpath.join(output_dir(spark, "current", data_dir), "registrations"))
+
+
+def vehicle_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned location history of each vehicle from the change feed, stored as a table."""
+    history = changes.location_history(_changes(spark, data_dir))
+    return replace_table(history, posixpath.join(output_dir(spark, "current", data_dir), "location_history"))
+
+
+def hourly_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per hour of effect and kind, on time versus late, from the streaming count."""
+    return change_feed.hourly_change_counts(spark, data_dir)
+
+
+def change_arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.arrival_lag_by_day(_changes(spark, data_dir))
+
+
+def monthly_new_registrations_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.monthly_new_registrations(_changes(spark, data_dir))
+
+
+def current_fleet_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.fleet_by_county(apply_registration_changes(spark, data_dir))
