@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmart.functions.text import trim_spaces
-from voltmart.operators import changes, geo, providers, quality, reports, reshape
+from voltmart.operators import changes, geo, learning, providers, quality, reports, reshape, sketches
 from voltmart.operators.cleaning import (
     clean_rows,
     keep_condition,
@@ -367,3 +367,46 @@ def monthly_new_registrations_by_make(spark: SparkSession, data_dir: str) -> Dat
 
 def current_fleet_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.fleet_by_county(apply_registration_changes(spark, data_dir))
+
+
+def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct VINs per make among clean rows (HyperLogLog++)."""
+    return sketches.approx_distinct(warehouse_for(spark, data_dir).clean, ["Make"], "VIN", "ApproxDistinctVins")
+
+
+def approx_range_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of range per make over the fact."""
+    rows = warehouse_for(spark, data_dir).joined(dimVehicle=["Make"])
+    q = sketches.approx_quantiles(rows, ["Make"], "ElectricRange", {"ApproxMedianRange": 0.5, "ApproxP90Range": 0.9})
+    return q.select("Make", F.col("ApproxMedianRange").cast("int"), F.col("ApproxP90Range").cast("int"))
+
+
+def approx_heavy_hitter_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(City, County, State) items with at least 1% of fact rows, from Misra-Gries summaries."""
+    rows = warehouse_for(spark, data_dir).joined(dimLocation=["City", "County", "State"])
+    return sketches.heavy_hitters(rows, ["City", "County", "State"], support=0.01, error=0.0005)
+
+
+def sampled_make_counts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Registrations per make estimated from a 1% Bernoulli sample of the fact."""
+    rows = warehouse_for(spark, data_dir).joined(dimVehicle=["Make"])
+    sample = sketches.bernoulli_sample(rows, "EVFactKey", 0.01, seed)
+    return sample.groupBy("Make").agg(F.count(F.lit(1)).cast("long").alias("SampledRows")).withColumn(
+        "EstimatedRegistrations", (F.col("SampledRows") * 100).cast("double")
+    )
+
+
+def eligibility_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible versus not eligible, learned on most vehicles and predicted for held-out ones."""
+    rows = warehouse_for(spark, data_dir).joined(
+        dimVehicle=["Make", "Model"], dimDate=["ModelYear"], dimEVType=["EVTypeCode"], dimCAFV=["CAFVShortLabel"]
+    ).filter(F.col("CAFVKey").isin(1, 2))
+    return learning.eligibility_classifier(rows)
+
+
+def range_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery range learned from make, model and year; estimated where it reads 0."""
+    rows = warehouse_for(spark, data_dir).joined(dimVehicle=["Make", "Model"], dimDate=["ModelYear"]).filter(
+        F.col("EVTypeKey") == 1
+    )
+    return learning.range_imputation(rows)
