@@ -5,11 +5,14 @@ single ``row_number()`` over the whole table would send every row through one
 task, so rows are numbered in blocks instead:
 
 1. each row belongs to a block given by ``block_cols`` (a hash bucket of the
-   natural key, or a slice of source positions);
+   natural key, or a slice of source positions), and each block to a
+   super-block given by ``super_cols`` (a coarser slice);
 2. rows are numbered within their block, ordered by ``order_cols`` (one
-   shuffle, no block larger than its bound);
-3. block sizes are prefix-summed into offsets (one small row per block);
-4. key = block offset + number within the block.
+   shuffle; no block is larger than its bound, so no task is);
+3. block sizes are prefix-summed within their super-block, and super-block
+   sizes across the table: two windows, each over a bounded number of small
+   rows (blocks per super-block, super-blocks per table);
+4. key = super-block offset + block offset + number within the block.
 
 The key depends only on the data and the chosen order, never on how the input
 happens to be partitioned.
@@ -23,7 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSION_BUCKETS = 64
-POSITION_BLOCK_ROWS = 1 << 20
+BLOCK_ROWS_LOG2 = 14
+BLOCKS_PER_SUPER_LOG2 = 14
+
+
+def _prefix_before(df: DataFrame, partition: Sequence[str], order: Sequence[str], size: str, name: str) -> DataFrame:
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(name, F.coalesce(F.sum(size).over(w), F.lit(0)))
 
 
 def assign_surrogate_key(
@@ -32,23 +41,33 @@ def assign_surrogate_key(
     block_cols: Sequence[Column],
     order_cols: Sequence[Column | str],
     key_type: str = "long",
+    super_cols: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add column ``name`` numbering the rows 1..n in (block, order) order."""
+    """Add column ``name`` numbering the rows 1..n in (super, block, order) order."""
     block_names = [f"_block{i}" for i in range(len(block_cols))]
-    blocked = df.withColumns({b: c for b, c in zip(block_names, block_cols)})
-
-    counts = blocked.groupBy(*block_names).agg(F.count(F.lit(1)).alias("_block_rows"))
-    before = Window.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *block_names, F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_block_offset")
+    super_names = [f"_super{i}" for i in range(len(super_cols))]
+    blocked = df.withColumns(
+        {**{s: c for s, c in zip(super_names, super_cols)}, **{b: c for b, c in zip(block_names, block_cols)}}
     )
+    keys = super_names + block_names
 
-    within = Window.partitionBy(*block_names).orderBy(*order_cols)
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
     numbered = blocked.withColumn("_in_block", F.row_number().over(within))
-    keyed = numbered.join(offsets, block_names, "inner").withColumn(
-        name, (F.col("_block_offset") + F.col("_in_block")).cast(key_type)
+    # Block sizes come from the numbered rows themselves: same shuffle, no second pass over the input.
+    counts = numbered.groupBy(*keys).agg(F.max("_in_block").cast("long").alias("_block_rows"))
+    offsets = _prefix_before(counts, super_names, block_names, "_block_rows", "_block_offset")
+    if super_names:
+        supers = counts.groupBy(*super_names).agg(F.sum("_block_rows").alias("_super_rows"))
+        supers = _prefix_before(supers, [], super_names, "_super_rows", "_super_offset")
+        offsets = offsets.join(supers.select(*super_names, "_super_offset"), super_names)
+    else:
+        offsets = offsets.withColumn("_super_offset", F.lit(0))
+    offsets = offsets.select(*keys, (F.col("_super_offset") + F.col("_block_offset")).alias("_offset"))
+
+    keyed = numbered.join(offsets, keys, "inner").withColumn(
+        name, (F.col("_offset") + F.col("_in_block")).cast(key_type)
     )
-    return keyed.drop(*block_names, "_block_offset", "_in_block")
+    return keyed.drop(*keys, "_offset", "_in_block")
 
 
 def key_distinct_rows(df: DataFrame, name: str, natural_key: Sequence[str], key_type: str = "int") -> DataFrame:
@@ -62,15 +81,20 @@ def key_distinct_rows(df: DataFrame, name: str, natural_key: Sequence[str], key_
     return keyed.select(name, *[c for c in df.columns])
 
 
+def _slices(position: Column) -> tuple[Column, Column]:
+    block = F.shiftright(position, BLOCK_ROWS_LOG2)
+    return block, F.shiftright(block, BLOCKS_PER_SUPER_LOG2)
+
+
 def key_by_position(
     df: DataFrame, name: str, file_col: str, row_col: str, key_type: str = "long"
 ) -> DataFrame:
     """Key rows in source order: by file, then row position within the file."""
-    block = F.floor(F.col(row_col) / F.lit(POSITION_BLOCK_ROWS))
-    return assign_surrogate_key(df, name, [F.col(file_col), block], [F.col(row_col)], key_type)
+    block, sup = _slices(F.col(row_col))
+    return assign_surrogate_key(df, name, [block], [F.col(row_col)], key_type, super_cols=[F.col(file_col), sup])
 
 
 def key_by_sequence(df: DataFrame, name: str, seq_col: str, key_type: str = "long") -> DataFrame:
     """Renumber rows 1..n in the order of a unique numeric column (gaps closed)."""
-    block = F.floor(F.col(seq_col) / F.lit(POSITION_BLOCK_ROWS))
-    return assign_surrogate_key(df, name, [block], [F.col(seq_col)], key_type)
+    block, sup = _slices(F.col(seq_col))
+    return assign_surrogate_key(df, name, [block], [F.col(seq_col)], key_type, super_cols=[sup])

@@ -1,9 +1,10 @@
 """Independent SQL statements of what several jobs return, runnable on DuckDB.
 
-Each ``<name>.sql`` continues the WITH clause of ``clean_and_fact_rows.sql``
-(clean rows and fact rows derived straight from ``ev_registrations``), so the
-statements restate the cleaning and lookup rules without sharing code with
-the Spark jobs. Tests run them over the same input tables and compare.
+A ``<name>.sql`` whose first line is ``-- continues: clean_and_fact_rows``
+continues the WITH clause of that file (clean rows and fact rows derived
+straight from ``ev_registrations``); the others stand alone. The statements
+restate the rules without sharing code with the Spark jobs. Tests run them
+over the same input tables and compare.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ def statement(name: str) -> str:
     """The full SQL statement for job ``name``."""
     here = resources.files(__package__)
     body = here.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    if not body.startswith(f"-- continues: {PREFIX}"):
+        return body
     prefix = here.joinpath(f"{PREFIX}.sql").read_text(encoding="utf-8")
     return prefix + "\n" + body
 

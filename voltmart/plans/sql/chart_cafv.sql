@@ -1,0 +1,11 @@
+-- continues: clean_and_fact_rows
+, cafv AS (
+  SELECT CAST(row_number() OVER (ORDER BY EVTypeCode, count(*) DESC, CAFVShortLabel) AS INTEGER) AS Rank,
+         EVTypeCode, CAFVShortLabel, CAST(count(*) AS BIGINT) AS Registrations
+  FROM (SELECT *, CASE CAFVKey WHEN 1 THEN 'Eligible' WHEN 2 THEN 'Not Eligible' WHEN 3 THEN 'Unknown' END AS CAFVShortLabel
+        FROM fact_rows WHERE CAFVKey IS NOT NULL)
+  GROUP BY EVTypeCode, CAFVShortLabel
+)
+SELECT Rank, EVTypeCode || ' — ' || CAFVShortLabel AS Label, Registrations,
+       format('{:,}', Registrations) AS RegistrationsText
+FROM cafv

@@ -1,0 +1,11 @@
+-- continues: clean_and_fact_rows
+, top AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, County, State) AS INTEGER) AS Rank, County,
+           CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,
+           CAST(count(*) FILTER (WHERE EVTypeKey = 2) AS BIGINT) AS PHEVCount
+    FROM fact_rows GROUP BY County, State) WHERE Rank <= 15
+)
+SELECT Rank, County, 'BEV' AS EVType, BEVCount AS Count FROM top
+UNION ALL
+SELECT Rank, County, 'PHEV' AS EVType, PHEVCount AS Count FROM top

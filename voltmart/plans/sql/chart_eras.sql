@@ -1,0 +1,22 @@
+-- continues: clean_and_fact_rows
+, by_era AS (
+  SELECT EVEra, Decade, count(*) AS Registrations,
+         sum(ElectricRange) // nullif(count(ElectricRange), 0) AS AvgElectricRange,
+         count(*) FILTER (WHERE EVTypeKey = 1) AS BEVCount,
+         count(*) FILTER (WHERE EVTypeKey = 2) AS PHEVCount
+  FROM fact_rows GROUP BY EVEra, Decade
+), eras AS (
+  SELECT CAST(CASE EVEra WHEN 'Early Adoption (2000-2010)' THEN 1 WHEN 'Growth Phase (2011-2015)' THEN 2
+                         WHEN 'Mainstream Entry (2016-2019)' THEN 3 WHEN 'Mass Market (2020-2023)' THEN 4 END AS INTEGER) AS EraOrder,
+         EVEra, sum(Registrations) AS Registrations,
+         CASE WHEN count(*) = count(AvgElectricRange) THEN CAST(round_even(avg(AvgElectricRange), 0) AS BIGINT) END AS AvgElectricRange,
+         CAST(sum(BEVCount) AS BIGINT) AS BEVCount, CAST(sum(PHEVCount) AS BIGINT) AS PHEVCount
+  FROM by_era GROUP BY EVEra
+), scaled AS (
+  SELECT *, CASE WHEN max(AvgElectricRange) OVER () IS NULL OR max(AvgElectricRange) OVER () = 0 THEN NULL
+                 ELSE AvgElectricRange * CAST(max(Registrations) OVER () AS DOUBLE) / max(AvgElectricRange) OVER () END AS ScaledRange
+  FROM eras
+)
+SELECT EraOrder, EVEra, 'BEV' AS EVType, BEVCount AS Count, AvgElectricRange, ScaledRange FROM scaled
+UNION ALL
+SELECT EraOrder, EVEra, 'PHEV' AS EVType, PHEVCount AS Count, AvgElectricRange, ScaledRange FROM scaled

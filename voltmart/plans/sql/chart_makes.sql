@@ -1,0 +1,11 @@
+-- continues: clean_and_fact_rows
+, by_make AS (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, Make) AS INTEGER) AS Rank, Make,
+         CAST(count(*) AS BIGINT) AS Registrations,
+         CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange
+  FROM fact_rows GROUP BY Make
+), top AS (SELECT * FROM by_make WHERE Rank <= 10)
+SELECT Rank, Make, Registrations, AvgElectricRange,
+       CASE WHEN max(AvgElectricRange) OVER () IS NULL OR max(AvgElectricRange) OVER () = 0 THEN NULL
+            ELSE AvgElectricRange * CAST(max(Registrations) OVER () AS DOUBLE) / max(AvgElectricRange) OVER () END AS ScaledRange
+FROM top

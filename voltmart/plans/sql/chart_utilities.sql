@@ -1,0 +1,14 @@
+-- continues: clean_and_fact_rows
+, top AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, UtilityLabel) AS INTEGER) AS Rank, UtilityLabel,
+           CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,
+           CAST(count(*) FILTER (WHERE EVTypeKey = 2) AS BIGINT) AS PHEVCount
+    FROM fact_rows GROUP BY UtilityLabel) WHERE Rank <= 10
+), named AS (
+  SELECT t.*, coalesce(a.short_name, t.UtilityLabel) AS UtilityShort
+  FROM top t LEFT JOIN utility_aliases a ON a.utility_name = t.UtilityLabel
+)
+SELECT Rank, UtilityShort, 'BEV' AS EVType, BEVCount AS Count FROM named
+UNION ALL
+SELECT Rank, UtilityShort, 'PHEV' AS EVType, PHEVCount AS Count FROM named

@@ -1,3 +1,4 @@
+-- continues: clean_and_fact_rows
 SELECT Make,
        CAST(count(*) AS BIGINT) AS PricedRegistrations,
        min(BaseMSRP) AS MinMSRP,

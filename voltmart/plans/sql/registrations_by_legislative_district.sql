@@ -1,3 +1,4 @@
+-- continues: clean_and_fact_rows
 SELECT LegislativeDistrict,
        CAST(count(*) AS BIGINT) AS Registrations,
        CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange,

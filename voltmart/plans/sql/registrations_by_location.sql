@@ -1,3 +1,4 @@
+-- continues: clean_and_fact_rows
 SELECT City, County, State, PostalCode,
        CAST(count(*) AS BIGINT) AS Registrations,
        CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,

@@ -1,3 +1,4 @@
+-- continues: clean_and_fact_rows
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, County, State) AS INTEGER) AS Rank,
          County, State,

@@ -1,3 +1,4 @@
+-- continues: clean_and_fact_rows
 SELECT County, State, UtilityLabel, CAST(count(*) AS BIGINT) AS Registrations,
        count(*) / CAST(sum(count(*)) OVER (PARTITION BY County, State) AS DOUBLE) AS ShareOfCounty
 FROM fact_rows

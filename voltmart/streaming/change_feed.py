@@ -45,7 +45,15 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("late_changes", T.LongType()),
     ]
 )
-COUNTS_STATE = T.StructType([T.StructField("on_time", T.LongType()), T.StructField("late", T.LongType())])
+# Per UTC day of effect: the open hour windows of that day and their counts.
+COUNTS_STATE = T.StructType(
+    [
+        T.StructField("hours", T.ArrayType(T.LongType())),
+        T.StructField("kinds", T.ArrayType(T.StringType())),
+        T.StructField("on_time", T.ArrayType(T.LongType())),
+        T.StructField("late", T.ArrayType(T.LongType())),
+    ]
+)
 
 
 def _sink(root: str, name: str) -> tuple[str, str]:
@@ -70,61 +78,79 @@ def run_dedup(spark: SparkSession, data_dir: str, root: str, max_files: int = 1)
 
 
 def window_counter(allowance_hours: int = ALLOWANCE_HOURS):
-    """The per-(hour, kind) state function, as a closure so workers need only pandas.
-
-    State holds the window's (on-time, late) counts. The timeout is the end
-    of the window plus the allowance, in arrival time; when it fires the
-    counts are emitted and the state removed. Changes for a window whose
-    allowance has already passed are emitted at once.
+    """The per-day state function, as a closure so workers need only pandas.
+
+    State is keyed by the UTC day of effect and holds that day's open hour
+    windows with their (on-time, late) counts, so one call serves up to 24
+    windows of each kind. A window closes when the arrival clock (the
+    watermark on ``received_at``) passes its end plus the allowance: its
+    counts are then emitted and dropped from state. The timeout is set to the
+    earliest close among the windows still open; changes for a window that
+    has already closed are emitted at once.
     """
     ms_per_hour = 3_600_000
 
-    def count_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        hour, kind = key
-        close_ms = (int(hour) + 1 + allowance_hours) * ms_per_hour
+    def close_ms(hour: int) -> int:
+        return (hour + 1 + allowance_hours) * ms_per_hour
 
-        def row(on_time: int, late: int) -> pd.DataFrame:
-            return pd.DataFrame(
-                {"hour": [int(hour)], "change_kind": [kind], "on_time_changes": [on_time], "late_changes": [late]}
-            )
-
-        if state.hasTimedOut:
-            on_time, late = state.get
-            state.remove()
-            yield row(int(on_time), int(late))
-            return
-        on_time = late = 0
-        for pdf in batches:
-            received_ms = pdf["received_us"] // 1000
-            on_time += int((received_ms <= close_ms).sum())
-            late += int((received_ms > close_ms).sum())
+    def count_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        counts: dict[tuple[int, str], list[int]] = {}
         if state.exists:
-            prev_on, prev_late = state.get
-            on_time += int(prev_on)
-            late += int(prev_late)
-        if state.getCurrentWatermarkMs() < close_ms:
-            state.update((on_time, late))
-            state.setTimeoutTimestamp(close_ms)
-        else:
+            hours, kinds, on_time, late = state.get
+            for h, k, o, l in zip(hours, kinds, on_time, late):
+                counts[(int(h), k)] = [int(o), int(l)]
+        if not state.hasTimedOut:
+            for pdf in batches:
+                close = (pdf["hour"] + 1 + allowance_hours) * ms_per_hour
+                pdf = pdf.assign(on_time=(pdf["received_us"] // 1000 <= close).astype("int64"))
+                pdf = pdf.assign(late=1 - pdf["on_time"])
+                for (h, k), g in pdf.groupby(["hour", "change_kind"]):
+                    c = counts.setdefault((int(h), k), [0, 0])
+                    c[0] += int(g["on_time"].sum())
+                    c[1] += int(g["late"].sum())
+        watermark = state.getCurrentWatermarkMs()
+        closed = {hk: c for hk, c in counts.items() if close_ms(hk[0]) <= watermark}
+        still_open = {hk: c for hk, c in counts.items() if close_ms(hk[0]) > watermark}
+        if still_open:
+            items = sorted(still_open.items())
+            state.update(
+                (
+                    [h for (h, _), _ in items],
+                    [k for (_, k), _ in items],
+                    [c[0] for _, c in items],
+                    [c[1] for _, c in items],
+                )
+            )
+            state.setTimeoutTimestamp(min(close_ms(h) for (h, _) in still_open))
+        elif state.exists:
             state.remove()
-            yield row(on_time, late)
+        if closed:
+            yield pd.DataFrame(
+                {
+                    "hour": [h for (h, _) in closed],
+                    "change_kind": [k for (_, k) in closed],
+                    "on_time_changes": [c[0] for c in closed.values()],
+                    "late_changes": [c[1] for c in closed.values()],
+                }
+            )
 
-    return count_window
+    return count_day
 
 
 def hourly_partials(feed: DataFrame) -> DataFrame:
-    """The streaming plan: deduplicate, then count per (hour, kind) with event-time timeouts."""
+    """The streaming plan: deduplicate, then count per (hour, kind), grouped by day, with event-time timeouts."""
     keyed = (
         feed.withWatermark("received_at", ARRIVAL_DISORDER)
         .dropDuplicatesWithinWatermark(["change_id"])
         .select(
+            F.floor(hour_index(F.col("effective_at")) / 24).cast("long").alias("day"),
             hour_index(F.col("effective_at")).alias("hour"),
             "change_kind",
             "received_at",
             F.unix_micros("received_at").alias("received_us"),
         )
     )
-    return keyed.groupBy("hour", "change_kind").applyInPandasWithState(
+    return keyed.groupBy("day").applyInPandasWithState(
         window_counter(), COUNTS_SCHEMA, COUNTS_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
