@@ -1,4 +1,4 @@
-"""Warehouse reports against independent SQL over the same raw records."""
+"""Jobs against independent SQL statements over the same input tables."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from tests.conftest import assert_same_rows, data_dir, duck
 from voltmart.plans import queries
 from voltmart.plans import sql
 
-REPORTS = sql.names()
+STATEMENTS = [n for n in sql.names() if hasattr(queries, n)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", [n for n in REPORTS if hasattr(queries, n)])
-def test_report_matches_sql(spark, folder, name):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_statement(spark, folder, name):
     d = data_dir(folder)
     got = getattr(queries, name)(spark, d)
     con = duck(d)

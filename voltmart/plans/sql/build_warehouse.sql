@@ -1,0 +1,9 @@
+-- continues: clean_and_fact_rows
+SELECT 'EVClean' AS TableName, CAST(count(*) AS BIGINT) AS Rows FROM clean
+UNION ALL SELECT 'dimVehicle', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT Make, Model FROM clean)
+UNION ALL SELECT 'dimLocation', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT City, County, State, PostalCode FROM clean)
+UNION ALL SELECT 'dimEVType', CAST(2 AS BIGINT)
+UNION ALL SELECT 'dimCAFV', CAST(3 AS BIGINT)
+UNION ALL SELECT 'dimUtility', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT coalesce(nullif(ElectricUtilityClean, ''), 'Unknown') FROM clean)
+UNION ALL SELECT 'dimDate', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT ModelYear FROM clean)
+UNION ALL SELECT 'factEVRegistration', CAST(count(*) AS BIGINT) FROM fact_rows

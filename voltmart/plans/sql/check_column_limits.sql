@@ -1,0 +1,12 @@
+-- continues: clean_and_fact_rows
+SELECT 'staging' AS TableName, 'VIN' AS ColumnName, 10 AS MaxLength, CAST(count(*) FILTER (WHERE length(VIN) > 10) AS BIGINT) AS RowsOverLimit FROM prepared
+UNION ALL SELECT 'staging', 'County', 100, CAST(count(*) FILTER (WHERE length(County) > 100) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'City', 100, CAST(count(*) FILTER (WHERE length(City) > 100) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'State', 5, CAST(count(*) FILTER (WHERE length(State) > 5) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'Make', 100, CAST(count(*) FILTER (WHERE length(Make) > 100) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'Model', 100, CAST(count(*) FILTER (WHERE length(Model) > 100) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'ElectricVehicleType', 100, CAST(count(*) FILTER (WHERE length(ElectricVehicleType) > 100) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'CAFVEligibility', 100, CAST(count(*) FILTER (WHERE length(CAFVEligibility) > 100) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'LegislativeDistrict', 10, CAST(count(*) FILTER (WHERE length(LegislativeDistrict) > 10) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', 'ElectricUtility', 300, CAST(count(*) FILTER (WHERE length(ElectricUtility) > 300) AS BIGINT) FROM prepared
+UNION ALL SELECT 'clean', 'ElectricUtilityClean', 200, CAST(count(*) FILTER (WHERE length(ElectricUtilityClean) > 200) AS BIGINT) FROM clean

@@ -1,0 +1,7 @@
+-- continues: clean_and_fact_rows
+SELECT 'VehicleKey' AS ForeignKey, CAST(0 AS BIGINT) AS OrphanRows, CAST(0 AS BIGINT) AS NullRows
+UNION ALL SELECT 'LocationKey', 0, 0
+UNION ALL SELECT 'EVTypeKey', 0, 0
+UNION ALL SELECT 'CAFVKey', 0, CAST(count(*) FILTER (WHERE CAFVKey IS NULL) AS BIGINT) FROM fact_rows
+UNION ALL SELECT 'UtilityKey', 0, 0
+UNION ALL SELECT 'DateKey', 0, 0

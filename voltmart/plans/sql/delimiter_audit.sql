@@ -1,0 +1,18 @@
+-- continues: clean_and_fact_rows
+, p AS (
+  SELECT coalesce(VIN, '') AS VIN, coalesce(County, '') AS County, coalesce(City, '') AS City, coalesce(State, '') AS State,
+         coalesce(Make, '') AS Make, coalesce(Model, '') AS Model, coalesce(ElectricVehicleType, '') AS ElectricVehicleType,
+         coalesce(CAFVEligibility, '') AS CAFVEligibility, coalesce(ElectricUtility, '') AS ElectricUtility,
+         coalesce(LegislativeDistrict, '') AS LegislativeDistrict
+  FROM prepared
+)
+SELECT 'VIN' AS ColumnName, CAST(count(*) FILTER (WHERE contains(VIN, ',')) AS BIGINT) AS RowsWithComma FROM p
+UNION ALL SELECT 'County', CAST(count(*) FILTER (WHERE contains(County, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'City', CAST(count(*) FILTER (WHERE contains(City, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'State', CAST(count(*) FILTER (WHERE contains(State, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'Make', CAST(count(*) FILTER (WHERE contains(Make, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'Model', CAST(count(*) FILTER (WHERE contains(Model, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'ElectricVehicleType', CAST(count(*) FILTER (WHERE contains(ElectricVehicleType, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'CAFVEligibility', CAST(count(*) FILTER (WHERE contains(CAFVEligibility, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'ElectricUtility', CAST(count(*) FILTER (WHERE contains(ElectricUtility, ',')) AS BIGINT) FROM p
+UNION ALL SELECT 'LegislativeDistrict', CAST(count(*) FILTER (WHERE contains(LegislativeDistrict, ',')) AS BIGINT) FROM p

@@ -1,0 +1,16 @@
+-- continues: clean_and_fact_rows
+, reasons AS (
+  SELECT r.*,
+    CASE
+      WHEN NOT coalesce(model_year BETWEEN 2000 AND 2023, false) THEN 'model_year'
+      WHEN nullif(make, '') IS NULL OR trim(make, ' ') = '' THEN 'make'
+      WHEN nullif(model, '') IS NULL OR trim(model, ' ') = '' THEN 'model'
+      WHEN nullif(county, '') IS NULL OR trim(county, ' ') = '' THEN 'county'
+      WHEN nullif(city, '') IS NULL OR trim(city, ' ') = '' THEN 'city'
+      WHEN nullif(state, '') IS NULL THEN 'state'
+      WHEN NOT coalesce(contains(lower(nullif(ev_type, '')), 'battery') OR contains(lower(nullif(ev_type, '')), 'plug-in'), false) THEN 'ev_type'
+      WHEN postal_code IS NULL THEN 'postal_code'
+    END AS RejectReason
+  FROM ev_registrations r
+)
+SELECT * FROM reasons WHERE RejectReason IS NOT NULL

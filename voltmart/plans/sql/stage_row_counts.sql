@@ -1,0 +1,10 @@
+-- continues: clean_and_fact_rows
+SELECT 'raw' AS Stage, CAST(count(*) AS BIGINT) AS Rows FROM ev_registrations
+UNION ALL SELECT 'prepared', CAST(count(*) AS BIGINT) FROM prepared
+UNION ALL SELECT 'staging', CAST(count(*) AS BIGINT) FROM prepared
+UNION ALL SELECT 'clean', CAST(count(*) AS BIGINT) FROM clean
+UNION ALL SELECT 'dimVehicle', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT Make, Model FROM clean)
+UNION ALL SELECT 'dimLocation', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT City, County, State, PostalCode FROM clean)
+UNION ALL SELECT 'dimUtility', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT coalesce(nullif(ElectricUtilityClean, ''), 'Unknown') FROM clean)
+UNION ALL SELECT 'dimDate', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT ModelYear FROM clean)
+UNION ALL SELECT 'fact', CAST(count(*) AS BIGINT) FROM fact_rows

@@ -1,0 +1,26 @@
+-- continues: clean_and_fact_rows
+, kept AS (
+  SELECT r.electric_utility
+  FROM ev_registrations r
+  WHERE model_year BETWEEN 2000 AND 2023
+    AND nullif(make, '') IS NOT NULL AND trim(make, ' ') <> ''
+    AND nullif(model, '') IS NOT NULL AND trim(model, ' ') <> ''
+    AND nullif(county, '') IS NOT NULL AND trim(county, ' ') <> ''
+    AND nullif(city, '') IS NOT NULL AND trim(city, ' ') <> ''
+    AND nullif(state, '') IS NOT NULL
+    AND (contains(lower(nullif(ev_type, '')), 'battery') OR contains(lower(nullif(ev_type, '')), 'plug-in'))
+),
+rows AS (
+  SELECT row_number() OVER () AS rid,
+         list_distinct(list_filter(list_transform(string_split(coalesce(nullif(electric_utility, ''), ''), '|'),
+           lambda s: regexp_replace(split_part(s, ',', 1),
+             '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')),
+           lambda s: s <> '')) AS names,
+         regexp_replace(split_part(split_part(coalesce(nullif(electric_utility, ''), ''), '|', 1), ',', 1),
+             '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS first_name
+  FROM kept
+)
+SELECT name AS ProviderName, CAST(count(*) AS BIGINT) AS ListedRows,
+       CAST(count(*) FILTER (WHERE name = first_name) AS BIGINT) AS FirstRows
+FROM (SELECT unnest(names) AS name, first_name FROM rows)
+GROUP BY name

@@ -1,0 +1,5 @@
+-- continues: clean_and_fact_rows
+SELECT VIN, CAST(count(DISTINCT (Make, Model)) AS BIGINT) AS DistinctMakeModels, CAST(count(*) AS BIGINT) AS Rows
+FROM clean
+GROUP BY VIN
+HAVING count(DISTINCT (Make, Model)) >= 2
