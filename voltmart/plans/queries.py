@@ -25,6 +25,7 @@ from voltmart.operators.cleaning import (
     staged_registrations,
     staging_rows,
 )
+from voltmart.plans import refresh
 from voltmart.plans.warehouse import table_row_counts, warehouse_for
 from voltmart.schemas import (
     CLEAN_COLUMNS,
@@ -410,3 +411,11 @@ def range_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("EVTypeKey") == 1
     )
     return learning.range_imputation(rows)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change feed to the built warehouse without a rebuild; rows changed per table."""
+    wh = warehouse_for(spark, data_dir)
+    root = output_dir(spark, "warehouse_refreshed", data_dir)
+    _, summary = refresh.refresh_warehouse(spark, wh, read_changes(spark, data_dir), root)
+    return summary
