@@ -60,10 +60,9 @@ def _sink(root: str, name: str) -> tuple[str, str]:
     return posixpath.join(root, name), posixpath.join(root, "_checkpoints", name)
 
 
-def run_dedup(spark: SparkSession, data_dir: str, root: str, max_files: int = 1) -> DataFrame:
-    """Deduplicate the feed as a stream into ``root``; returns the deduplicated table."""
+def run_dedup(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Deduplicate a streaming feed into ``root``; returns the deduplicated table."""
     path, ckpt = _sink(root, "changes")
-    feed = stream_table(spark, data_dir, "registration_changes", REGISTRATION_CHANGE, max_files)
     q = (
         distinct_changes(feed)
         .writeStream.format("parquet")
@@ -184,15 +183,15 @@ def open_windows(changes: DataFrame, emitted: DataFrame) -> DataFrame:
     return counts.join(emitted.select("hour", "change_kind").distinct(), ["hour", "change_kind"], "left_anti")
 
 
-def run_hourly_counts(spark: SparkSession, data_dir: str, root: str, max_files: int = 1) -> DataFrame:
+def run_hourly_counts(spark: SparkSession, feed: DataFrame, feed_table: DataFrame, root: str) -> DataFrame:
     """Run the hourly count stream into ``root`` and return the per-window result.
 
     Emitted windows come from the sink. Windows still open when the input
-    ends (their allowance not yet passed) are added from the feed, so the
-    result covers the whole table however the batches fell.
+    ends (their allowance not yet passed) are added from ``feed_table``, the
+    same feed read as a table, so the result covers the whole feed however
+    the batches fell.
     """
     path, ckpt = _sink(root, "hourly_counts")
-    feed = stream_table(spark, data_dir, "registration_changes", REGISTRATION_CHANGE, max_files)
     q = (
         hourly_partials(feed)
         .writeStream.format("parquet")
@@ -204,16 +203,25 @@ def run_hourly_counts(spark: SparkSession, data_dir: str, root: str, max_files:
     )
     q.awaitTermination()
     emitted = spark.read.schema(COUNTS_SCHEMA).parquet(path)
-    pending = open_windows(distinct_changes(read_changes(spark, data_dir)), emitted)
+    pending = open_windows(distinct_changes(feed_table), emitted)
     totals = emitted.unionByName(pending).groupBy("hour", "change_kind").agg(
         F.sum("on_time_changes").alias("on_time_changes"), F.sum("late_changes").alias("late_changes")
     )
     return _window_columns(totals)
 
 
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "registration_changes", REGISTRATION_CHANGE, max_files=1)
+
+
 def dedup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_dedup(spark, data_dir, output_dir(spark, "streams/change_feed", data_dir))
+    return run_dedup(spark, _feed_stream(spark, data_dir), output_dir(spark, "streams/change_feed", data_dir))
 
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_hourly_counts(spark, data_dir, output_dir(spark, "streams/hourly_counts", data_dir))
+    return run_hourly_counts(
+        spark,
+        _feed_stream(spark, data_dir),
+        read_changes(spark, data_dir),
+        output_dir(spark, "streams/hourly_counts", data_dir),
+    )
