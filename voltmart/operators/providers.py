@@ -51,9 +51,11 @@ def provider_links(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every vertex with the smallest vertex name of its connected group.
 
-    Min-label propagation with the DataFrame API: each round a vertex takes the
-    smallest label among itself and its neighbours. It stops when no label
-    changes; each round's labels are checkpointed so lineage stays short.
+    Min-label propagation with pointer jumping, on the DataFrame API. Each
+    round a vertex takes the smallest label among itself and its neighbours,
+    then the label of that label, so labels travel along paths of doubling
+    length. It stops when no label changes; each round's labels are
+    checkpointed so lineage stays short.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     edges = links.select(F.col("hub").alias("a"), F.col("name").alias("b")).unionByName(
@@ -65,9 +67,13 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
             F.col("a").alias("name"), F.col("label").alias("offer")
         )
         best = offered.groupBy("name").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "name", "left").select(
+        stepped = labels.join(best, "name", "left").select(
             "name", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        ).checkpoint()
+        )
+        jumped = stepped.join(
+            stepped.select(F.col("name").alias("label"), F.col("label").alias("hop")), "label", "left"
+        ).select("name", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
+        updated = jumped.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "name").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -80,6 +86,7 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
 def utility_service_components(lists: DataFrame) -> DataFrame:
     """Each provider name with its group's smallest name and the group's size."""
     vertices, links = provider_links(lists)
+    links = links.checkpoint()
     labels = connected_components(vertices, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("ComponentSize"))
     return labels.join(sizes, "label").select(

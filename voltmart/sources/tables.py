@@ -13,6 +13,19 @@ SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than cores.
+
+    A small table in one or two Parquet row groups reads as one or two tasks,
+    leaving the per-row text work on as many cores. Large inputs already split
+    into more partitions than cores and are left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
@@ -30,17 +43,17 @@ def read_registrations(spark: SparkSession, data_dir: str, with_position: bool =
             F.col("_metadata.file_path").alias(SOURCE_FILE),
             F.col("_metadata.row_index").alias(SOURCE_ROW),
         )
-    return df
+    return spread(df)
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration change feed, as delivered (replays included)."""
-    return spark.read.schema(REGISTRATION_CHANGE).parquet(table_path(data_dir, "registration_changes"))
+    return spread(spark.read.schema(REGISTRATION_CHANGE).parquet(table_path(data_dir, "registration_changes")))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered CSV files."""
-    return spark.read.schema(RAW_CSV_LINE).parquet(table_path(data_dir, "raw_csv_lines"))
+    return spread(spark.read.schema(RAW_CSV_LINE).parquet(table_path(data_dir, "raw_csv_lines")))
 
 
 def read_utility_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
