@@ -78,18 +78,35 @@ def staging_rows(prepared: DataFrame) -> DataFrame:
     return prepared.withColumns({c: empty_to_null(c) for c in PREPARED_TEXT_COLUMNS})
 
 
-def keep_condition() -> Column:
-    """The cleaning filter on untrimmed staged values."""
-    lo, hi = MODEL_YEAR_RANGE
-    cond = F.col("ModelYear").between(lo, hi)
-    for c in ("Make", "Model", "County", "City"):
+def year_in_range(lo: int = MODEL_YEAR_RANGE[0], hi: int = MODEL_YEAR_RANGE[1], col: str = "ModelYear") -> Column:
+    """Model year within the inclusive range; a null year fails."""
+    return F.coalesce(F.col(col).between(lo, hi), F.lit(False))
+
+
+def required_present(
+    non_blank: tuple[str, ...] = ("Make", "Model", "County", "City"), non_null: tuple[str, ...] = ("State",)
+) -> Column:
+    """Columns that must be non-null and not only spaces, and columns that must be non-null."""
+    cond = F.lit(True)
+    for c in non_blank:
         cond = cond & ~is_blank(c)
-    cond = cond & F.col("State").isNotNull()
+    for c in non_null:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def is_electric(col: str = "ElectricVehicleType", patterns: tuple[str, ...] = tuple(EV_TYPE_PATTERNS)) -> Column:
+    """The type text contains one of the patterns, ignoring case; null fails."""
     ev = None
-    for p in EV_TYPE_PATTERNS:
-        m = contains_ignore_case("ElectricVehicleType", p)
+    for p in patterns:
+        m = contains_ignore_case(col, p)
         ev = m if ev is None else (ev | m)
-    return cond & F.coalesce(ev, F.lit(False))
+    return F.coalesce(ev, F.lit(False))
+
+
+def keep_condition() -> Column:
+    """The cleaning filter on untrimmed staged values: year, required fields, vehicle type."""
+    return year_in_range() & required_present() & is_electric()
 
 
 def shape_clean(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -127,19 +144,14 @@ def staged_registrations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def rejection_reason() -> Column:
     """First cleaning rule a staged row fails, then a null postal code; null if none."""
-    lo, hi = MODEL_YEAR_RANGE
-    ev = None
-    for p in EV_TYPE_PATTERNS:
-        m = contains_ignore_case("ElectricVehicleType", p)
-        ev = m if ev is None else (ev | m)
     return (
-        F.when(~F.coalesce(F.col("ModelYear").between(lo, hi), F.lit(False)), F.lit("model_year"))
+        F.when(~year_in_range(), F.lit("model_year"))
         .when(is_blank("Make"), F.lit("make"))
         .when(is_blank("Model"), F.lit("model"))
         .when(is_blank("County"), F.lit("county"))
         .when(is_blank("City"), F.lit("city"))
         .when(F.col("State").isNull(), F.lit("state"))
-        .when(~F.coalesce(ev, F.lit(False)), F.lit("ev_type"))
+        .when(~is_electric(), F.lit("ev_type"))
         .when(F.col("PostalCode").isNull(), F.lit("postal_code"))
     )
 
