@@ -293,7 +293,16 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered_csv.classify_lines(read_csv_lines(spark, data_dir))
+    """Delivered lines parsed once and stored, partitioned by line kind.
+
+    Records, quarantine and audit then read the stored parse (only the kinds
+    and columns each needs) instead of parsing the text again.
+    """
+    folder = output_dir(spark, "csv", data_dir)
+    classified = delivered_csv.classify_lines(read_csv_lines(spark, data_dir)).select(
+        "file_name", "line_number", "line", "fields", "kind"
+    )
+    return replace_table(classified, posixpath.join(folder, "lines"), partition_by=["kind"])
 
 
 def preprocess_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,21 +13,22 @@ records are cleaned once however many reports run.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import threading
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from voltmart import __version__
 from voltmart.operators.cleaning import clean_rows, staged_registrations
 from voltmart.operators.dimensions import dim_cafv, dim_date, dim_ev_type, dim_location, dim_utility, dim_vehicle
 from voltmart.operators.keys import key_by_position
 from voltmart.operators.star import fact_registration, star_join, with_dimensions
 from voltmart.schemas import CLEAN_COLUMNS, WAREHOUSE_KEYS
 from voltmart.session import output_dir
-from voltmart.sources.store import replace_table
+from voltmart.sources.store import is_written_table, replace_table
 from voltmart.sources.tables import SOURCE_FILE, SOURCE_ROW, read_registrations
 
 DIMENSIONS = ["dimVehicle", "dimLocation", "dimEVType", "dimCAFV", "dimUtility", "dimDate"]
@@ -98,20 +99,69 @@ def table_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 _built: dict[tuple[str, str], Warehouse] = {}
 _lock = threading.Lock()
 
+MANIFEST = "_manifest"
+
+
+def input_signature(spark: SparkSession, data_dir: str) -> list[list]:
+    """Path, size and modification time of every registration input file."""
+    files = read_registrations(spark, data_dir).inputFiles()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append([f, int(status.getLen()), int(status.getModificationTime())])
+    return out
+
+
+def write_manifest(spark: SparkSession, wh: Warehouse, signature: list[list]) -> None:
+    """Record what a build read and wrote, so a later session can reuse it."""
+    body = json.dumps({"version": __version__, "inputs": signature, "rows": wh.rows}, sort_keys=True)
+    replace_table(spark.createDataFrame([(body,)], "manifest string"), posixpath.join(wh.root, MANIFEST))
+
+
+def invalidate_manifest(spark: SparkSession, root: str) -> None:
+    """Replace an existing manifest by one that matches no input."""
+    if is_written_table(spark, posixpath.join(root, MANIFEST)):
+        body = json.dumps({"version": None, "inputs": None, "rows": {}})
+        replace_table(spark.createDataFrame([(body,)], "manifest string"), posixpath.join(root, MANIFEST))
+
+
+def stored_warehouse(spark: SparkSession, root: str, signature: list[list]) -> Warehouse | None:
+    """The warehouse stored under ``root`` if it was built by this version from the same inputs."""
+    if not is_written_table(spark, posixpath.join(root, MANIFEST)):
+        return None
+    body = json.loads(spark.read.parquet(posixpath.join(root, MANIFEST)).first()["manifest"])
+    if body.get("version") != __version__ or body.get("inputs") != signature:
+        return None
+    names = [name for name, _ in WAREHOUSE_KEYS]
+    if not all(is_written_table(spark, posixpath.join(root, n)) for n in names):
+        return None
+    tables = {n: spark.read.parquet(posixpath.join(root, n)) for n in names}
+    return Warehouse(root, tables, {n: int(body["rows"][n]) for n in names})
+
 
 def warehouse_for(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
-    """The warehouse built from ``data_dir``'s registrations, built once per session."""
+    """The warehouse built from ``data_dir``'s registrations.
+
+    Built once per session. A build stored by an earlier session is reused
+    when its manifest shows the same library version and the same input files
+    (path, size, modification time); otherwise, or with ``rebuild``, the
+    warehouse is built again as a full refresh.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _lock:
         if rebuild or key not in _built:
-            raw = read_registrations(spark, data_dir, with_position=True)
-            _built[key] = build_warehouse(spark, raw, output_dir(spark, "warehouse", data_dir))
+            root = output_dir(spark, "warehouse", data_dir)
+            signature = input_signature(spark, data_dir)
+            wh = None if rebuild else stored_warehouse(spark, root, signature)
+            if wh is None:
+                # Mark the stored build stale first, so a build that stops half way is never reused.
+                invalidate_manifest(spark, root)
+                raw = read_registrations(spark, data_dir, with_position=True)
+                wh = build_warehouse(spark, raw, root)
+                write_manifest(spark, wh, signature)
+            _built[key] = wh
         return _built[key]
 
-
-def drop_position(df: DataFrame) -> DataFrame:
-    return df.drop(SOURCE_FILE, SOURCE_ROW)
-
-
-def raw_row_count(spark: SparkSession, data_dir: str) -> int:
-    return read_registrations(spark, data_dir).select(F.lit(1)).count()
