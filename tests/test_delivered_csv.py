@@ -86,3 +86,31 @@ def test_csv_and_direct_paths_clean_alike(spark, classified):
     df = spark.createDataFrame([tuple(raw[c] for c in RAW_COLUMNS)], RAW_REGISTRATION)
     direct = clean_rows(staged_registrations(df)).first()
     assert via_csv.asDict() == direct.asDict()
+
+
+def test_stream_matches_batch_over_batches_and_restart(spark):
+    import os
+    import tempfile
+
+    from voltmart.schemas import RAW_CSV_LINE
+    from voltmart.streaming.csv_deliveries import run_csv_ingest
+
+    lines = read_csv_lines(spark, data_dir("sf0.001"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ordered = lines.orderBy("file_name", "line_number").collect()
+    third = len(ordered) // 3
+    # A file's lines land in different batches.
+    for i, chunk in enumerate([ordered[:third], ordered[third : 2 * third], ordered[2 * third :]]):
+        spark.createDataFrame(chunk, RAW_CSV_LINE).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+
+    def stream():
+        return spark.readStream.schema(RAW_CSV_LINE).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true"
+        ).parquet(folder)
+
+    sink = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = run_csv_ingest(spark, stream(), sink)
+    again = run_csv_ingest(spark, stream(), sink)
+    batch = dc.prepared_records(dc.classify_lines(lines))
+    assert again.count() == first.count() == batch.count()
+    assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0

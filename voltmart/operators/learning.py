@@ -20,12 +20,13 @@ def is_holdout(id_col: str = "DOLVehicleID") -> Column:
 def eligibility_classifier(rows: DataFrame, max_depth: int = 8) -> DataFrame:
     """Predict 'Eligible' versus 'Not Eligible' for held-out rows with a decision tree.
 
-    Features: battery or plug-in type, range (missing as -1) and model year;
-    make and model enter as indexed categories. The label is never a feature.
+    Features: battery or plug-in type, range (missing as -1) and model year,
+    all numeric, so the tree's size does not grow with the number of makes
+    or models. The label is never a feature. Training is Spark ML's
+    distributed decision tree.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import DecisionTreeClassifier
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
     data = rows.select(
         "DOLVehicleID",
@@ -34,22 +35,12 @@ def eligibility_classifier(rows: DataFrame, max_depth: int = 8) -> DataFrame:
         (F.col("EVTypeCode") == "BEV").cast("double").alias("is_bev"),
         F.coalesce(F.col("ElectricRange"), F.lit(-1)).cast("double").alias("range"),
         F.col("ModelYear").cast("double").alias("year"),
-        "Make",
-        "Model",
     )
-    train = data.filter(~is_holdout())
-    test = data.filter(is_holdout())
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="Make", outputCol="make_idx", handleInvalid="keep"),
-            StringIndexer(inputCol="Model", outputCol="model_idx", handleInvalid="keep"),
-            VectorAssembler(inputCols=["is_bev", "range", "year", "make_idx", "model_idx"], outputCol="features"),
-            DecisionTreeClassifier(maxDepth=max_depth, maxBins=1024, labelCol="label", featuresCol="features"),
-        ]
-    )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select(
+    assemble = VectorAssembler(inputCols=["is_bev", "range", "year"], outputCol="features")
+    train = assemble.transform(data.filter(~is_holdout()))
+    test = assemble.transform(data.filter(is_holdout()))
+    model = DecisionTreeClassifier(maxDepth=max_depth, labelCol="label", featuresCol="features").fit(train)
+    return model.transform(test).select(
         "DOLVehicleID",
         "ActualLabel",
         F.when(F.col("prediction") == 1.0, F.lit("Eligible")).otherwise(F.lit("Not Eligible")).alias("PredictedLabel"),

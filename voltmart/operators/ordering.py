@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows sorted on one or more keys in mixed directions (a range-partitioned sort)."""
+    return df.orderBy(*order)
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "Rank") -> DataFrame:
     """Add a 1..n rank in the given total order (ties must be broken by the caller)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

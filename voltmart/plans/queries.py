@@ -409,7 +409,7 @@ def sampled_make_counts(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 def eligibility_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible versus not eligible, learned on most vehicles and predicted for held-out ones."""
     rows = warehouse_for(spark, data_dir).joined(
-        dimVehicle=["Make", "Model"], dimDate=["ModelYear"], dimEVType=["EVTypeCode"], dimCAFV=["CAFVShortLabel"]
+        dimDate=["ModelYear"], dimEVType=["EVTypeCode"], dimCAFV=["CAFVShortLabel"]
     ).filter(F.col("CAFVKey").isin(1, 2))
     return learning.eligibility_classifier(rows)
 

@@ -20,9 +20,8 @@ from voltmart.sources.delivered_csv import classify_lines, prepared_records, qua
 from voltmart.sources.tables import stream_table
 
 
-def start_csv_ingest(spark: SparkSession, data_dir: str, sink_root: str, available_now: bool = True, max_files: int = 1):
-    """Start the record and quarantine streams; returns the two running queries."""
-    lines = stream_table(spark, data_dir, "raw_csv_lines", RAW_CSV_LINE, max_files=max_files)
+def start_csv_ingest(lines: DataFrame, sink_root: str, available_now: bool = True):
+    """Start the record and quarantine streams over a stream of lines; returns the two queries."""
     classified = classify_lines(lines)
     queries = []
     for name, frame in (("records", prepared_records(classified)), ("quarantine", quarantined_lines(classified))):
@@ -37,9 +36,14 @@ def start_csv_ingest(spark: SparkSession, data_dir: str, sink_root: str, availab
     return queries
 
 
-def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest over everything delivered so far and return all prepared records."""
-    sink_root = output_dir(spark, "streams/csv_deliveries", data_dir)
-    for q in start_csv_ingest(spark, data_dir, sink_root):
+def run_csv_ingest(spark: SparkSession, lines: DataFrame, sink_root: str) -> DataFrame:
+    """Run the ingest over everything available and return all prepared records so far."""
+    for q in start_csv_ingest(lines, sink_root):
         q.awaitTermination()
     return spark.read.parquet(posixpath.join(sink_root, "records"))
+
+
+def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest over the delivered line table of ``data_dir``, one file per batch."""
+    lines = stream_table(spark, data_dir, "raw_csv_lines", RAW_CSV_LINE, max_files=1)
+    return run_csv_ingest(spark, lines, output_dir(spark, "streams/csv_deliveries", data_dir))
