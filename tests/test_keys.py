@@ -35,3 +35,21 @@ def test_sequence_keys_close_gaps(spark):
     df = spark.createDataFrame([(i,) for i in (5, 9, 2, 40, 41)], "s long")
     got = dict(keys.key_by_sequence(df, "K", "s").collect())
     assert got == {2: 1, 5: 2, 9: 3, 40: 4, 41: 5}
+
+
+def test_global_sequence_orders_a_hot_key_across_partitions(spark):
+    from voltmart.operators.sequences import global_sequence, with_neighbour
+
+    # Made-up rows: key 0 holds a third of them.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("k"), (F.col("id") * 7 % 3001).alias("t")
+    )
+    seq = global_sequence(df, ["k", "t"], "s", partitions=8)
+    rows = seq.orderBy("s").collect()
+    assert [r.s for r in rows] == list(range(1, 3001))
+    assert [(r.k, r.t) for r in rows] == sorted((r.k, r.t) for r in rows)
+    hot_parts = seq.filter(F.col("k") == 0).select(F.spark_partition_id()).distinct().count()
+    assert hot_parts >= 2
+    prev = {r.s: r._p_t for r in with_neighbour(seq, "s", "k", ["t"], -1, "_p_").collect()}
+    for a, b in zip(rows, rows[1:]):
+        assert prev[b.s] == (a.t if a.k == b.k else None)

@@ -7,10 +7,11 @@ order they arrived in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.text import contains_ignore_case, trim_spaces
+from voltmart.operators.sequences import global_sequence, with_neighbour
 from voltmart.schemas import CHANGE_RECORD_COLUMNS
 
 LOCATION_COLUMNS = ["city", "county", "state", "postal_code"]
@@ -72,24 +73,28 @@ def location_history(changes: DataFrame) -> DataFrame:
     A new or update change opens a version when none is open or the location
     differs from the open one (null equals null); a retirement closes it; a
     version that would close at the instant it opened is left out.
+
+    Changes are placed in one global order (vehicle, effective_at,
+    change_id); each change is compared with the one before it, and each
+    opening with the next opening or retirement, by joins on the position
+    (see :mod:`voltmart.operators.sequences`), so a vehicle with very many
+    changes is spread over many tasks.
     """
-    order = Window.partitionBy("dol_vehicle_id").orderBy("effective_at", "change_id")
-    prev = changes.select(
-        "dol_vehicle_id",
-        "change_id",
-        "change_kind",
-        "effective_at",
-        *LOCATION_COLUMNS,
-        F.lag("change_kind").over(order).alias("_prev_kind"),
-        *[F.lag(c).over(order).alias(f"_prev_{c}") for c in LOCATION_COLUMNS],
+    order = ["dol_vehicle_id", "effective_at", "change_id"]
+    seq = global_sequence(
+        changes.select("dol_vehicle_id", "change_id", "change_kind", "effective_at", *LOCATION_COLUMNS), order, "_seq"
     )
+    prev = with_neighbour(seq, "_seq", "dol_vehicle_id", ["change_kind", *LOCATION_COLUMNS], -1, "_prev_")
     is_record = F.col("change_kind").isin("new", "update")
     opens = is_record & (
-        F.col("_prev_kind").isNull() | (F.col("_prev_kind") == "retire") | ~_same_location("_prev_")
+        F.col("_prev_change_kind").isNull() | (F.col("_prev_change_kind") == "retire") | ~_same_location("_prev_")
+    )
+    boundaries = prev.filter(opens | (F.col("change_kind") == "retire")).select(
+        "dol_vehicle_id", "change_id", "effective_at", *LOCATION_COLUMNS, opens.alias("_opens")
     )
-    boundaries = prev.filter(opens | (F.col("change_kind") == "retire")).withColumn("_opens", opens)
-    closing = boundaries.withColumn("valid_to", F.lead("effective_at").over(order))
-    versions = closing.filter(F.col("_opens")).filter(
+    ordered = global_sequence(boundaries, order, "_bseq")
+    closing = with_neighbour(ordered, "_bseq", "dol_vehicle_id", ["effective_at"], 1, "_next_")
+    versions = closing.filter(F.col("_opens")).withColumnRenamed("_next_effective_at", "valid_to").filter(
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("effective_at"))
     )
     return versions.select(
