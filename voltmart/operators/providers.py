@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.functions.keys import truncated_avg
 from voltmart.functions.text import first_provider, provider_names
+from voltmart.schemas import BEV_NAME, PHEV_NAME
 from voltmart.session import ensure_checkpoint_dir
 
 
@@ -31,6 +33,24 @@ def utility_all_providers(lists: DataFrame) -> DataFrame:
     )
 
 
+def registrations_by_listed_provider(rows: DataFrame, utility_col: str = "electric_utility") -> DataFrame:
+    """Registrations, truncated average range and type counts per provider named anywhere in the list.
+
+    ``rows`` are registrations that reach the fact table (cleaning filter
+    passed, postal code present) with their raw utility list, range and
+    canonical type. A registration listing a provider twice counts once.
+    """
+    named = rows.select(
+        F.explode(provider_names(utility_col)).alias("ProviderName"), "ElectricRange", "ElectricVehicleType"
+    )
+    return named.groupBy("ProviderName").agg(
+        F.count(F.lit(1)).cast("long").alias("Registrations"),
+        truncated_avg("ElectricRange").alias("AvgElectricRange"),
+        F.count_if(F.col("ElectricVehicleType") == BEV_NAME).cast("long").alias("BEVCount"),
+        F.count_if(F.col("ElectricVehicleType") == PHEV_NAME).cast("long").alias("PHEVCount"),
+    )
+
+
 def provider_links(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertices (every name) and links of the provider graph.
 

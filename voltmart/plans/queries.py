@@ -428,3 +428,15 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
     root = output_dir(spark, "warehouse_refreshed", data_dir)
     _, summary = refresh.refresh_warehouse(spark, wh, read_changes(spark, data_dir), root)
     return summary
+
+
+def registrations_by_listed_utility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations and type counts per utility named anywhere in a registration's provider list.
+
+    The warehouse keeps only the first provider; a utility planning charging
+    capacity serves every address that lists it. Rows are the registrations
+    that reach the fact table (cleaning filter passed, postal code present).
+    """
+    staged = staged_registrations(read_registrations(spark, data_dir), keep=("electric_utility",))
+    rows = clean_rows(staged.filter(F.col("PostalCode").isNotNull()), keep=("electric_utility",))
+    return providers.registrations_by_listed_provider(rows)

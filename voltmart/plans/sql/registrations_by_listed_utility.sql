@@ -1,0 +1,28 @@
+-- continues: clean_and_fact_rows
+, kept AS (
+  SELECT electric_utility, electric_range,
+         CASE WHEN contains(lower(nullif(ev_type, '')), 'battery') THEN 'BEV' ELSE 'PHEV' END AS code
+  FROM ev_registrations
+  WHERE model_year BETWEEN 2000 AND 2023
+    AND nullif(make, '') IS NOT NULL AND trim(make, ' ') <> ''
+    AND nullif(model, '') IS NOT NULL AND trim(model, ' ') <> ''
+    AND nullif(county, '') IS NOT NULL AND trim(county, ' ') <> ''
+    AND nullif(city, '') IS NOT NULL AND trim(city, ' ') <> ''
+    AND nullif(state, '') IS NOT NULL
+    AND (contains(lower(nullif(ev_type, '')), 'battery') OR contains(lower(nullif(ev_type, '')), 'plug-in'))
+    AND postal_code IS NOT NULL
+),
+named AS (
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(coalesce(nullif(electric_utility, ''), ''), '|'),
+           lambda s: regexp_replace(split_part(s, ',', 1),
+             '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')),
+           lambda s: s <> ''))) AS ProviderName,
+         electric_range, code
+  FROM kept
+)
+SELECT ProviderName,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(sum(electric_range) // nullif(count(electric_range), 0) AS BIGINT) AS AvgElectricRange,
+       CAST(count(*) FILTER (WHERE code = 'BEV') AS BIGINT) AS BEVCount,
+       CAST(count(*) FILTER (WHERE code = 'PHEV') AS BIGINT) AS PHEVCount
+FROM named GROUP BY ProviderName
