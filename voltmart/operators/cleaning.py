@@ -79,8 +79,11 @@ def staging_rows(prepared: DataFrame) -> DataFrame:
 
 
 def year_in_range(lo: int = MODEL_YEAR_RANGE[0], hi: int = MODEL_YEAR_RANGE[1], col: str = "ModelYear") -> Column:
-    """Model year within the inclusive range; a null year fails."""
-    return F.coalesce(F.col(col).between(lo, hi), F.lit(False))
+    """Model year within the inclusive range; a null year fails (false, never null).
+
+    Written as a null test and a range so the Parquet scan can apply it.
+    """
+    return F.col(col).isNotNull() & F.col(col).between(lo, hi)
 
 
 def required_present(

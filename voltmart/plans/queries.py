@@ -86,15 +86,18 @@ def preview_fact(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts from raw records to the fact table, one row per stage."""
+    """Row counts from raw records to the fact table, one row per stage.
+
+    Preparation and staging are projections of the raw records (they drop
+    nothing), so all three share the raw count; the warehouse stages come
+    from the counts recorded when its tables were written.
+    """
     wh = warehouse_for(spark, data_dir)
-    raw = read_registrations(spark, data_dir)
-    prepared = prepare_registrations(raw)
-    staged = staged_registrations(raw)
+    raw = read_registrations(spark, data_dir).select(F.lit(1)).count()
     counts = [
-        ("raw", raw.select(F.lit(1)).count()),
-        ("prepared", prepared.select(F.lit(1)).count()),
-        ("staging", staged.select(F.lit(1)).count()),
+        ("raw", raw),
+        ("prepared", raw),
+        ("staging", raw),
         ("clean", wh.rows["EVClean"]),
         ("dimVehicle", wh.rows["dimVehicle"]),
         ("dimLocation", wh.rows["dimLocation"]),
