@@ -35,7 +35,7 @@ from voltmart.sources.tables import read_changes, stream_table
 
 # Lateness allowance after a window's end, and the arrival disorder tolerated.
 ALLOWANCE_HOURS = 24
-ARRIVAL_DISORDER = "6 hours"
+ARRIVAL_DISORDER = "24 hours"
 
 COUNTS_SCHEMA = T.StructType(
     [
