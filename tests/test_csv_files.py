@@ -50,3 +50,29 @@ def test_prepared_csv_round_trip_restores_nulls(spark):
     assert diff == 0
     assert loaded.filter(F.col("State").isNull()).count() == prepared.filter(F.col("State") == "").count()
     assert set(PREPARED_TEXT_COLUMNS) <= set(loaded.columns)
+
+
+def test_report_round_trip_equals_report(spark):
+    from voltmart.plans import queries
+
+    d = data_dir("sf0.01")
+    back = queries.report_csv_roundtrip(spark, d)
+    report = queries.registrations_by_make(spark, d)
+    assert back.columns == report.columns
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in report.collect())
+    written = dict(queries.export_reports(spark, d).collect())
+    assert written["top_counties"] == queries.top_counties(spark, d).count()
+
+
+def test_report_reader_tolerates_bom_and_crlf(spark):
+    from pyspark.sql import types as T
+
+    from voltmart.sources.report_csv import read_report
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up report file with a byte-order mark, CRLF line ends and a null average.
+    with open(os.path.join(folder, "r.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeffACME,5,105,201\r\n\"ZETA, INC\",2,,101\r\n")
+    schema = T.StructType.fromDDL("Make string, Registrations bigint, AvgElectricRange bigint, MaxElectricRange int")
+    rows = [tuple(r) for r in read_report(spark, folder, schema).orderBy("Rank").collect()]
+    assert rows == [(1, "ACME", 5, 105, 201), (2, "ZETA, INC", 2, None, 101)]
