@@ -53,3 +53,15 @@ def test_global_sequence_orders_a_hot_key_across_partitions(spark):
     prev = {r.s: r._p_t for r in with_neighbour(seq, "s", "k", ["t"], -1, "_p_").collect()}
     for a, b in zip(rows, rows[1:]):
         assert prev[b.s] == (a.t if a.k == b.k else None)
+
+
+def test_ordering_operators(spark):
+    from voltmart.operators.ordering import category_order, sort_by_aggregate, sort_rows, top_k
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1), ("d", None)], "k string, n int")
+    assert [r.k for r in sort_rows(df, [F.col("n").desc_nulls_last(), F.col("k").asc()]).collect()] == ["a", "b", "c", "d"]
+    assert [(r.k, r.Rank) for r in top_k(df, [F.col("n").desc(), F.col("k").asc()], 2).collect()] == [("a", 1), ("b", 2)]
+    ranked = sort_by_aggregate(df.withColumn("h", F.coalesce("n", F.lit(9))), "h", [F.col("h").asc(), F.col("k").asc()])
+    assert "h" not in ranked.columns and {r.k: r.Rank for r in ranked.collect()} == {"c": 1, "a": 2, "b": 3, "d": 4}
+    levels = category_order(df, "k", ["c", "a"], "pos")
+    assert {r.k: r.pos for r in levels.collect()} == {"a": 2, "b": None, "c": 1, "d": None}

@@ -33,15 +33,6 @@ def era_label(year: Column | str) -> Column:
     return expr
 
 
-def era_order(era: Column | str) -> Column:
-    """Position 1..4 of an era label in chronological order."""
-    era = _col(era)
-    expr = None
-    for i, (_, _, label) in enumerate(EV_ERAS, start=1):
-        expr = F.when(era == label, F.lit(i)) if expr is None else expr.when(era == label, F.lit(i))
-    return expr
-
-
 def canonical_ev_type(c: Column | str) -> Column:
     """The long BEV name when the text mentions 'battery', else the long PHEV name.
 

@@ -40,9 +40,6 @@ RAW_TO_PREPARED = {
     "ElectricUtility": "electric_utility",
 }
 
-TRIMMED_COLUMNS = ["County", "City", "State", "Make", "Model", "CAFVEligibility"]
-
-
 def district_text(c: Column | str) -> Column:
     """A numeric district as integer text ('43.0' gives '43'); missing or NaN gives null."""
     c = F.col(c) if isinstance(c, str) else c

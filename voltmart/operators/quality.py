@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.text import UNICODE_SPACE_CLASS
+from voltmart.functions.text import collapse_unicode_space
 from voltmart.operators.star import join_dimension
 
 
@@ -96,8 +96,8 @@ def vin_prefix_conflicts(clean: DataFrame) -> DataFrame:
 
 
 def normalized_name(c: str):
-    """Upper-cased with each whitespace run made one space and the ends stripped."""
-    return F.trim(F.regexp_replace(F.upper(F.col(c)), f"{UNICODE_SPACE_CLASS}+", " "))
+    """Upper-cased (full case mapping) with each whitespace run made one space and the ends stripped."""
+    return collapse_unicode_space(F.upper(F.col(c)))
 
 
 def make_name_variants(clean: DataFrame) -> DataFrame:

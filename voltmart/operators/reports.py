@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.keys import count_where, truncated_avg
-from voltmart.operators.ordering import rank_rows, top_k, top_k_per_group
+from voltmart.operators.ordering import rank_rows, sort_by_aggregate, top_k, top_k_per_group
 from voltmart.operators.star import join_dimension
 
 
@@ -95,7 +95,7 @@ def adoption_by_era(wh) -> DataFrame:
         .groupBy("EVEra", "Decade")
         .agg(*_counts(), *_type_counts(), F.min("ModelYear").alias("_first_year"))
     )
-    ranked = rank_rows(agg, [F.col("_first_year").asc(), F.col("EVEra").asc(), F.col("Decade").asc()])
+    ranked = sort_by_aggregate(agg, "_first_year", [F.col("_first_year").asc(), F.col("EVEra").asc(), F.col("Decade").asc()])
     return ranked.select(
         "Rank", "EVEra", "Decade", "Registrations", "AvgElectricRange", "BEVCount", "PHEVCount"
     )

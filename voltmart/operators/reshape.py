@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.functions.keys import era_order
+from voltmart.operators.ordering import category_order
+from voltmart.schemas import EV_ERAS
 from voltmart.operators.star import join_dimension
 
 TYPE_COUNT_COLUMNS = {"BEVCount": "BEV", "PHEVCount": "PHEV"}
@@ -52,8 +53,9 @@ def era_rollup(by_era: DataFrame) -> DataFrame:
         F.sum("BEVCount").cast("long").alias("BEVCount"),
         F.sum("PHEVCount").cast("long").alias("PHEVCount"),
     )
-    return agg.select(
-        era_order("EVEra").cast("int").alias("EraOrder"),
+    ordered = category_order(agg, "EVEra", [label for _, _, label in EV_ERAS], "EraOrder")
+    return ordered.select(
+        "EraOrder",
         "EVEra",
         "Registrations",
         "AvgElectricRange",

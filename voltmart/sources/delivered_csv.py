@@ -34,8 +34,6 @@ DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 KEPT_POSITIONS = [i for i, name in enumerate(CSV_HEADER_NAMES) if name not in CSV_DROPPED_COLUMNS]
 INTEGER_COLUMNS = {"PostalCode": "int", "ModelYear": "int", "ElectricRange": "int", "BaseMSRP": "int", "DOLVehicleID": "bigint"}
 
-RECORD_COLUMNS = ["file_name", "line_number", *PREPARED_COLUMNS]
-
 
 # Every field read as text by Spark's CSV parser; quotes are doubled inside quoted fields.
 FIELDS_SCHEMA = ", ".join(f"c{i} string" for i in range(FIELD_COUNT))
