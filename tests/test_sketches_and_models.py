@@ -119,3 +119,18 @@ def test_service_components_match_union_find(spark, d):
     expect = {nm: (min(g), len(g)) for g in groups.values() for nm in g}
     got = {r.ProviderName: (r.ComponentId, r.ComponentSize) for r in queries.utility_service_components(spark, d).collect()}
     assert got == expect
+
+
+def test_location_clusters_cover_every_usable_point(spark, d):
+    from voltmart.operators.cleaning import keep_condition, staged_registrations
+    from voltmart.operators.geo import with_point
+    from voltmart.sources.tables import read_registrations
+
+    staged = staged_registrations(read_registrations(spark, d), keep=("vehicle_location",)).filter(keep_condition())
+    usable = with_point(staged).filter(F.col("longitude").isNotNull()).count()
+    regions = queries.location_clusters(spark, d).collect()
+    assert len(regions) == 8
+    assert sum(r.Registrations for r in regions) == usable
+    for r in regions:
+        assert r.MinLongitude <= r.CenterLongitude <= r.MaxLongitude
+        assert r.MinLatitude <= r.CenterLatitude <= r.MaxLatitude
