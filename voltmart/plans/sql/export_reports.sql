@@ -1,0 +1,7 @@
+-- continues: clean_and_fact_rows
+SELECT 'registrations_by_make' AS Report, CAST(count(DISTINCT Make) AS BIGINT) AS Rows FROM fact_rows
+UNION ALL SELECT 'bev_phev_by_year', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT ModelYear, EVEra, EVTypeCode FROM fact_rows)
+UNION ALL SELECT 'top_counties', CAST(least(15, count(*)) AS BIGINT) FROM (SELECT DISTINCT County, State FROM fact_rows)
+UNION ALL SELECT 'cafv_eligibility_summary', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT EVTypeCode, CAFVKey FROM fact_rows WHERE CAFVKey IS NOT NULL)
+UNION ALL SELECT 'top_utilities', CAST(least(10, count(*)) AS BIGINT) FROM (SELECT DISTINCT UtilityLabel FROM fact_rows)
+UNION ALL SELECT 'adoption_by_era', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT EVEra, Decade FROM fact_rows)

@@ -1,0 +1,8 @@
+-- continues: clean_and_fact_rows
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, Make) AS INTEGER) AS Rank,
+       Make,
+       CAST(count(*) AS BIGINT) AS Registrations,
+       CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange,
+       max(ElectricRange) AS MaxElectricRange
+FROM fact_rows
+GROUP BY Make
