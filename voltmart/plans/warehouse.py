@@ -2,7 +2,8 @@
 
 Order of work, each step reading the stored output of the one before:
 
-1. clean rows, numbered in source order (``CleanID``), written as ``EVClean``;
+1. clean rows with their source position, stored once; then numbered in
+   source order (``CleanID``) and written as ``EVClean``;
 2. four derived dimensions from the stored clean table, plus two seeded ones;
 3. the fact table, looking dimensions up with size-checked broadcast joins.
 
@@ -62,11 +63,15 @@ class Warehouse:
         return star_join(self.fact, self.dims, self.rows)
 
 
+def kept_rows(raw_with_position: DataFrame) -> DataFrame:
+    """Clean rows of raw records with their source position, not yet keyed."""
+    staged = staged_registrations(raw_with_position, keep=(SOURCE_FILE, SOURCE_ROW))
+    return clean_rows(staged, keep=(SOURCE_FILE, SOURCE_ROW))
+
+
 def clean_registrations(raw_with_position: DataFrame) -> DataFrame:
     """Clean rows of raw records, keyed 1..n in source order by ``CleanID``."""
-    staged = staged_registrations(raw_with_position, keep=(SOURCE_FILE, SOURCE_ROW))
-    clean = clean_rows(staged, keep=(SOURCE_FILE, SOURCE_ROW))
-    return key_by_position(clean, "CleanID", SOURCE_FILE, SOURCE_ROW).select(*CLEAN_COLUMNS)
+    return key_by_position(kept_rows(raw_with_position), "CleanID", SOURCE_FILE, SOURCE_ROW).select(*CLEAN_COLUMNS)
 
 
 def build_warehouse(spark: SparkSession, raw_with_position: DataFrame, root: str) -> Warehouse:
@@ -79,7 +84,11 @@ def build_warehouse(spark: SparkSession, raw_with_position: DataFrame, root: str
         rows[name] = tables[name].count()
         return tables[name]
 
-    clean = store("EVClean", clean_registrations(raw_with_position))
+    # The raw records are read once: kept rows are stored with their source
+    # position, and numbering (which reads positions again to size its
+    # blocks) works from that stored copy.
+    kept = replace_table(kept_rows(raw_with_position), posixpath.join(root, "_kept_rows"))
+    clean = store("EVClean", key_by_position(kept, "CleanID", SOURCE_FILE, SOURCE_ROW).select(*CLEAN_COLUMNS))
     store("dimVehicle", dim_vehicle(clean))
     store("dimLocation", dim_location(clean))
     store("dimEVType", dim_ev_type(spark))
