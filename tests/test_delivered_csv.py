@@ -114,3 +114,56 @@ def test_stream_matches_batch_over_batches_and_restart(spark):
     batch = dc.prepared_records(dc.classify_lines(lines))
     assert again.count() == first.count() == batch.count()
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
+
+
+def _brute_force_records(rows):
+    """Prepared records from lines by Python's csv module and the stated line rules."""
+    import csv
+    import re
+
+    from voltmart.schemas import CSV_HEADER_NAMES, MISSING_TOKENS
+
+    header = ",".join(CSV_HEADER_NAMES)
+    whole = re.compile(r"^[+-]?[0-9]+$")
+    number = re.compile(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
+    space = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+    out = {}
+    for file_name, line_number, line in rows:
+        text = line.rstrip("\r")
+        if line_number == 1 or text == "" or text.lstrip("\ufeff") == header:
+            continue
+        if text.count('"') % 2:
+            continue
+        fields = next(csv.reader([text]))
+        if len(fields) != 17:
+            continue
+        fields = [None if f in MISSING_TOKENS else f for f in fields]
+        ints = {4: 2**31, 5: 2**31, 10: 2**31, 11: 2**31, 13: 2**63}
+        if any(fields[i] is not None and (not whole.match(fields[i]) or abs(int(fields[i])) >= lim) for i, lim in ints.items()):
+            continue
+        if fields[12] is not None and not number.match(fields[12]):
+            continue
+        kept = [f for i, f in enumerate(fields) if i not in (14, 16)]
+        util = kept[14]
+        first = "" if util is None else util.split("|")[0].split(",")[0].strip(space)
+        district = "" if kept[12] is None else str(int(float(kept[12])))
+        rec = []
+        for i, v in enumerate(kept[:14]):
+            if i in (4, 5, 10, 11, 13):
+                rec.append(None if v is None else int(v))
+            elif i == 12:
+                rec.append(district)
+            else:
+                rec.append("" if v is None else v)
+        out[(file_name, line_number)] = tuple(rec) + (first,)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parser_matches_python_csv(spark, folder):
+    lines = read_csv_lines(spark, data_dir(folder))
+    expect = _brute_force_records([tuple(r) for r in lines.collect()])
+    got = {(r[0], r[1]): tuple(r[2:]) for r in dc.prepared_records(dc.classify_lines(lines)).collect()}
+    assert got.keys() == expect.keys()
+    for k in expect:
+        assert got[k] == expect[k], k

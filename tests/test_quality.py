@@ -43,7 +43,7 @@ def test_duplicate_audit_tells_repeats_from_versions(spark):
 
 
 def test_make_name_variants(spark):
-    df = spark.createDataFrame([("Voltara",), ("VOLTARA",), ("VOLTARA",), ("Volt　ara",), ("ZETA",)], "Make string")
+    df = spark.createDataFrame([("Voltara",), ("VOLTARA",), ("VOLTARA",), ("Volt\u3000ara",), ("ZETA",)], "Make string")
     got = sorted(tuple(r) for r in quality.make_name_variants(df).collect())
     assert got == [("VOLTARA", "VOLTARA", 2), ("VOLTARA", "Voltara", 1)]
     df2 = spark.createDataFrame([("Ab c",), ("AB\tC",), ("ab  c ",)], "Make string")
