@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import posixpath
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
@@ -89,12 +90,19 @@ def build_warehouse(spark: SparkSession, raw_with_position: DataFrame, root: str
     # blocks) works from that stored copy.
     kept = replace_table(kept_rows(raw_with_position), posixpath.join(root, "_kept_rows"))
     clean = store("EVClean", key_by_position(kept, "CleanID", SOURCE_FILE, SOURCE_ROW).select(*CLEAN_COLUMNS))
-    store("dimVehicle", dim_vehicle(clean))
-    store("dimLocation", dim_location(clean))
-    store("dimEVType", dim_ev_type(spark))
-    store("dimCAFV", dim_cafv(spark))
-    store("dimUtility", dim_utility(clean))
-    store("dimDate", dim_date(clean))
+    # The six dimensions are independent: their jobs are submitted together
+    # and share the cluster; the fact waits for all of them.
+    builds = {
+        "dimVehicle": lambda: dim_vehicle(clean),
+        "dimLocation": lambda: dim_location(clean),
+        "dimEVType": lambda: dim_ev_type(spark),
+        "dimCAFV": lambda: dim_cafv(spark),
+        "dimUtility": lambda: dim_utility(clean),
+        "dimDate": lambda: dim_date(clean),
+    }
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        for done in [pool.submit(lambda n=n, b=b: store(n, b())) for n, b in builds.items()]:
+            done.result()
     store("factEVRegistration", fact_registration(clean, {n: tables[n] for n in DIMENSIONS}, rows))
     return Warehouse(root, tables, rows)
 
