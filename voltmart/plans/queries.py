@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -312,9 +313,17 @@ def preprocess_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV lines to load-ready records; writes records, quarantine and audit."""
     folder = output_dir(spark, "csv", data_dir)
     classified = _classified_lines(spark, data_dir)
-    replace_table(delivered_csv.quarantined_lines(classified), posixpath.join(folder, "quarantine"))
-    replace_table(delivered_csv.delivery_audit(classified), posixpath.join(folder, "audit"))
-    prepared = replace_table(delivered_csv.prepared_records(classified), posixpath.join(folder, "prepared"))
+    outputs = {
+        "quarantine": delivered_csv.quarantined_lines(classified),
+        "audit": delivered_csv.delivery_audit(classified),
+        "prepared": delivered_csv.prepared_records(classified),
+    }
+    # Three independent writes of the stored parse, submitted together.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = {n: pool.submit(replace_table, df, posixpath.join(folder, n)) for n, df in outputs.items()}
+        prepared = written["prepared"].result()
+        for f in written.values():
+            f.result()
     warn_commas(quality.delimiter_audit(prepared, DELIMITER_AUDIT_COLUMNS))
     return prepared
 
