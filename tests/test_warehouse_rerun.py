@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from tests.conftest import data_dir
 from voltmart.plans import warehouse as W
 from voltmart.schemas import WAREHOUSE_KEYS
@@ -23,8 +25,17 @@ def test_rerun_gives_same_tables_and_keys(spark):
 def test_stored_build_is_reused_only_for_same_inputs(spark):
     d = data_dir("sf0.001")
     wh = W.warehouse_for(spark, d, rebuild=True)
+    base = posixpath.dirname(wh.root)
     signature = W.input_signature(spark, d)
-    reused = W.stored_warehouse(spark, wh.root, signature)
-    assert reused is not None and reused.rows == wh.rows
+    reused = W.stored_warehouse(spark, base, signature)
+    assert reused is not None and reused.rows == wh.rows and reused.root == wh.root
     changed = [[p, size + 1, t] for p, size, t in signature]
-    assert W.stored_warehouse(spark, wh.root, changed) is None
+    assert W.stored_warehouse(spark, base, changed) is None
+
+
+def test_tables_handed_out_survive_a_rebuild(spark):
+    d = data_dir("sf0.001")
+    clean = W.warehouse_for(spark, d).clean
+    before = clean.count()
+    W.warehouse_for(spark, d, rebuild=True)
+    assert clean.count() == before

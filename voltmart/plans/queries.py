@@ -44,6 +44,29 @@ from voltmart.streaming import change_feed, csv_deliveries
 
 log = logging.getLogger(__name__)
 
+# Outputs written earlier in this session, reused by jobs that build on them
+# instead of rewriting files that DataFrames already handed out still read.
+_written: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def _key(spark: SparkSession, kind: str, data_dir: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, kind, data_dir.rstrip("/"))
+
+
+def _remember(spark: SparkSession, kind: str, data_dir: str, df: DataFrame) -> DataFrame:
+    _written[_key(spark, kind, data_dir)] = df
+    return df
+
+
+def _recall(spark: SparkSession, kind: str, data_dir: str) -> DataFrame | None:
+    return _written.get(_key(spark, kind, data_dir))
+
+
+def _reuse(spark: SparkSession, kind: str, data_dir: str, job) -> DataFrame:
+    """The output of ``kind`` written earlier in this session, else run ``job`` to write it."""
+    found = _recall(spark, kind, data_dir)
+    return found if found is not None else job(spark, data_dir)
+
 
 def clean_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean registration table (written by the warehouse build)."""
@@ -284,14 +307,14 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         report_csv.export_report(getattr(reports, name)(wh), path)
         lines = spark.read.text(path).filter(F.col("value") != "").count()
         written.append((name, lines))
-    return spark.createDataFrame(written, "Report string, Rows bigint")
+    return _remember(spark, "reports_exported", data_dir, spark.createDataFrame(written, "Report string, Rows bigint"))
 
 
 def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export registrations by make, then read the file back with its declared columns."""
-    wh = warehouse_for(spark, data_dir)
     path = posixpath.join(output_dir(spark, "reports", data_dir), "registrations_by_make")
-    report_csv.export_report(reports.registrations_by_make(wh), path)
+    if _recall(spark, "reports_exported", data_dir) is None:
+        report_csv.export_report(reports.registrations_by_make(warehouse_for(spark, data_dir)), path)
     schema = T.StructType.fromDDL(REPORT_SCHEMAS["registrations_by_make"])
     return report_csv.read_report(spark, path, schema)
 
@@ -306,7 +329,8 @@ def _classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = delivered_csv.classify_lines(read_csv_lines(spark, data_dir)).select(
         "file_name", "line_number", "line", "fields", "kind"
     )
-    return replace_table(classified, posixpath.join(folder, "lines"), partition_by=["kind"])
+    stored = replace_table(classified, posixpath.join(folder, "lines"), partition_by=["kind"])
+    return _remember(spark, "csv_lines", data_dir, stored)
 
 
 def preprocess_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,28 +348,35 @@ def preprocess_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         prepared = written["prepared"].result()
         for f in written.values():
             f.result()
+    _remember(spark, "csv_audit", data_dir, written["audit"].result())
     warn_commas(quality.delimiter_audit(prepared, DELIMITER_AUDIT_COLUMNS))
-    return prepared
+    return _remember(spark, "csv_prepared", data_dir, prepared)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared CSV records loaded into the typed staging table ('' text back to null)."""
     folder = output_dir(spark, "csv", data_dir)
-    prepared = preprocess_raw_csv(spark, data_dir)
-    return replace_table(staging_rows(prepared), posixpath.join(folder, "staging"))
+    prepared = _reuse(spark, "csv_prepared", data_dir, preprocess_raw_csv)
+    staging = replace_table(staging_rows(prepared), posixpath.join(folder, "staging"))
+    return _remember(spark, "csv_staging", data_dir, staging)
 
 
 def clean_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning rules applied to staged CSV records, keeping file and line lineage."""
-    return clean_rows(load_staging(spark, data_dir), keep=("file_name", "line_number"))
+    staging = _reuse(spark, "csv_staging", data_dir, load_staging)
+    return clean_rows(staging, keep=("file_name", "line_number"))
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per delivered file; written next to the quarantined lines."""
+    audit = _recall(spark, "csv_audit", data_dir)
+    if audit is not None:
+        return audit
     folder = output_dir(spark, "csv", data_dir)
-    classified = _classified_lines(spark, data_dir)
+    classified = _reuse(spark, "csv_lines", data_dir, _classified_lines)
     replace_table(delivered_csv.quarantined_lines(classified), posixpath.join(folder, "quarantine"))
-    return replace_table(delivered_csv.delivery_audit(classified), posixpath.join(folder, "audit"))
+    audit = replace_table(delivered_csv.delivery_audit(classified), posixpath.join(folder, "audit"))
+    return _remember(spark, "csv_audit", data_dir, audit)
 
 
 def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,7 +396,8 @@ def dedup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_registration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the registration records and store the current table."""
     current = changes.apply_changes(read_registrations(spark, data_dir), _changes(spark, data_dir))
-    return replace_table(current, posixpath.join(output_dir(spark, "current", data_dir), "registrations"))
+    stored = replace_table(current, posixpath.join(output_dir(spark, "current", data_dir), "registrations"))
+    return _remember(spark, "current", data_dir, stored)
 
 
 def vehicle_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +420,8 @@ def monthly_new_registrations_by_make(spark: SparkSession, data_dir: str) -> Dat
 
 
 def current_fleet_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.fleet_by_county(apply_registration_changes(spark, data_dir))
+    current = _reuse(spark, "current", data_dir, apply_registration_changes)
+    return changes.fleet_by_county(current)
 
 
 def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFrame:

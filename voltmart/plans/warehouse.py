@@ -14,9 +14,11 @@ records are cleaned once however many reports run.
 
 from __future__ import annotations
 
+import datetime
 import json
 import posixpath
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from collections.abc import Sequence
@@ -116,7 +118,7 @@ def table_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 _built: dict[tuple[str, str], Warehouse] = {}
 _lock = threading.Lock()
 
-MANIFEST = "_manifest"
+CURRENT = "_current"
 
 
 def input_signature(spark: SparkSession, data_dir: str) -> list[list]:
@@ -132,26 +134,21 @@ def input_signature(spark: SparkSession, data_dir: str) -> list[list]:
     return out
 
 
-def write_manifest(spark: SparkSession, wh: Warehouse, signature: list[list]) -> None:
-    """Record what a build read and wrote, so a later session can reuse it."""
-    body = json.dumps({"version": __version__, "inputs": signature, "rows": wh.rows}, sort_keys=True)
-    replace_table(spark.createDataFrame([(body,)], "manifest string"), posixpath.join(wh.root, MANIFEST))
+def publish(spark: SparkSession, base: str, wh: Warehouse, signature: list[list]) -> None:
+    """Point ``base/_current`` at a finished build, with what it read and wrote."""
+    body = json.dumps({"version": __version__, "inputs": signature, "root": wh.root, "rows": wh.rows}, sort_keys=True)
+    replace_table(spark.createDataFrame([(body,)], "manifest string"), posixpath.join(base, CURRENT))
 
 
-def invalidate_manifest(spark: SparkSession, root: str) -> None:
-    """Replace an existing manifest by one that matches no input."""
-    if is_written_table(spark, posixpath.join(root, MANIFEST)):
-        body = json.dumps({"version": None, "inputs": None, "rows": {}})
-        replace_table(spark.createDataFrame([(body,)], "manifest string"), posixpath.join(root, MANIFEST))
-
-
-def stored_warehouse(spark: SparkSession, root: str, signature: list[list]) -> Warehouse | None:
-    """The warehouse stored under ``root`` if it was built by this version from the same inputs."""
-    if not is_written_table(spark, posixpath.join(root, MANIFEST)):
+def stored_warehouse(spark: SparkSession, base: str, signature: list[list]) -> Warehouse | None:
+    """The current build under ``base`` if it was made by this version from the same inputs."""
+    pointer = posixpath.join(base, CURRENT)
+    if not is_written_table(spark, pointer):
         return None
-    body = json.loads(spark.read.parquet(posixpath.join(root, MANIFEST)).first()["manifest"])
+    body = json.loads(spark.read.parquet(pointer).first()["manifest"])
     if body.get("version") != __version__ or body.get("inputs") != signature:
         return None
+    root = body["root"]
     names = [name for name, _ in WAREHOUSE_KEYS]
     if not all(is_written_table(spark, posixpath.join(root, n)) for n in names):
         return None
@@ -159,26 +156,32 @@ def stored_warehouse(spark: SparkSession, root: str, signature: list[list]) -> W
     return Warehouse(root, tables, {n: int(body["rows"][n]) for n in names})
 
 
+def new_build_root(base: str) -> str:
+    """A fresh folder for one build; earlier builds stay readable while it is written."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return posixpath.join(base, f"build-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def warehouse_for(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
     """The warehouse built from ``data_dir``'s registrations.
 
-    Built once per session. A build stored by an earlier session is reused
-    when its manifest shows the same library version and the same input files
-    (path, size, modification time); otherwise, or with ``rebuild``, the
-    warehouse is built again as a full refresh.
+    Built once per session. The current build stored by an earlier session
+    is reused when its manifest shows the same library version and the same
+    input files (path, size, modification time). Otherwise, or with
+    ``rebuild``, a full refresh is written into a new build folder and then
+    published as current, so tables already handed out keep reading the
+    build they came from.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _lock:
         if rebuild or key not in _built:
-            root = output_dir(spark, "warehouse", data_dir)
+            base = output_dir(spark, "warehouse", data_dir)
             signature = input_signature(spark, data_dir)
-            wh = None if rebuild else stored_warehouse(spark, root, signature)
+            wh = None if rebuild else stored_warehouse(spark, base, signature)
             if wh is None:
-                # Mark the stored build stale first, so a build that stops half way is never reused.
-                invalidate_manifest(spark, root)
                 raw = read_registrations(spark, data_dir, with_position=True)
-                wh = build_warehouse(spark, raw, root)
-                write_manifest(spark, wh, signature)
+                wh = build_warehouse(spark, raw, new_build_root(base))
+                publish(spark, base, wh, signature)
             _built[key] = wh
         return _built[key]
 
