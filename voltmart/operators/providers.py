@@ -52,19 +52,21 @@ def registrations_by_listed_provider(rows: DataFrame, utility_col: str = "electr
 
 
 def provider_links(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vertices (every name) and links of the provider graph.
+    """Vertices (every name) and links of the provider graph, from one pass over the rows.
 
     A row listing n names links each of them to the smallest one: n - 1
     links per row instead of all n(n-1)/2 pairs, with the same connected
-    groups. Links are made distinct before any iteration.
+    groups. The distinct (smallest name, name) pairs are checkpointed once;
+    a name paired with itself keeps names that are never listed with another.
     """
-    rows = lists.filter(F.size("names") > 0).select("names", F.array_min("names").alias("hub"))
-    links = (
-        rows.select("hub", F.explode("names").alias("name"))
-        .filter(F.col("name") != F.col("hub"))
+    pairs = (
+        lists.filter(F.size("names") > 0)
+        .select(F.array_min("names").alias("hub"), F.explode("names").alias("name"))
         .distinct()
+        .checkpoint()
     )
-    vertices = rows.select(F.explode("names").alias("name")).distinct()
+    links = pairs.filter(F.col("name") != F.col("hub"))
+    vertices = pairs.select("name").distinct()
     return vertices, links
 
 
@@ -105,8 +107,8 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
 
 def utility_service_components(lists: DataFrame) -> DataFrame:
     """Each provider name with its group's smallest name and the group's size."""
+    ensure_checkpoint_dir(lists.sparkSession)
     vertices, links = provider_links(lists)
-    links = links.checkpoint()
     labels = connected_components(vertices, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("ComponentSize"))
     return labels.join(sizes, "label").select(
