@@ -301,12 +301,15 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six reports as headerless ordered CSV files; one row per file with its line count."""
     wh = warehouse_for(spark, data_dir)
     folder = output_dir(spark, "reports", data_dir)
-    written = []
-    for name in REPORT_SCHEMAS:
+
+    def export(name: str) -> tuple[str, int]:
         path = posixpath.join(folder, name)
         report_csv.export_report(getattr(reports, name)(wh), path)
-        lines = spark.read.text(path).filter(F.col("value") != "").count()
-        written.append((name, lines))
+        return name, spark.read.text(path).filter(F.col("value") != "").count()
+
+    # Six small independent writes, submitted together.
+    with ThreadPoolExecutor(max_workers=len(REPORT_SCHEMAS)) as pool:
+        written = list(pool.map(export, REPORT_SCHEMAS))
     return _remember(spark, "reports_exported", data_dir, spark.createDataFrame(written, "Report string, Rows bigint"))
 
 
