@@ -19,7 +19,11 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """An input folder under TEST_DATA_DIR; tests using a folder that is not there are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no input folder {name} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
