@@ -308,3 +308,17 @@ def range_percentiles_by_type_year(wh) -> DataFrame:
         F.col("MedianRange").cast("int").alias("MedianRange"),
         F.col("P90Range").cast("int").alias("P90Range"),
     )
+
+
+def make_model_rollup_by_year(wh) -> DataFrame:
+    """Registrations and truncated average range per make, model and model year, with subtotals.
+
+    Level 0 is (Make, Model, ModelYear), 1 is (Make, Model), 2 is Make and 3
+    the overall total; left-out columns are null.
+    """
+    rows = wh.joined(dimVehicle=["Make", "Model"], dimDate=["ModelYear"])
+    agg = rows.rollup("Make", "Model", "ModelYear").agg(*_counts(), F.grouping_id().alias("_gid"))
+    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
+    return agg.select(
+        level.cast("int").alias("Level"), "Make", "Model", "ModelYear", "Registrations", "AvgElectricRange"
+    )

@@ -168,6 +168,7 @@ range_rollup_make_model = _report(reports.range_rollup_make_model)
 type_era_state_cube = _report(reports.type_era_state_cube)
 out_of_state_registrations = _report(reports.out_of_state_registrations)
 range_percentiles_by_type_year = _report(reports.range_percentiles_by_type_year)
+make_model_rollup_by_year = _report(reports.make_model_rollup_by_year)
 
 
 def era_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
