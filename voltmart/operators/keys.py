@@ -25,7 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DIMENSION_BUCKETS = 64
+# Hash blocks for dimension keys: super-blocks, and blocks within each.
+DIMENSION_SUPERS = 64  # the low 6 bits of the hash
+DIMENSION_BLOCKS = 1024
 BLOCK_ROWS_LOG2 = 14
 BLOCKS_PER_SUPER_LOG2 = 14
 
@@ -73,11 +75,16 @@ def assign_surrogate_key(
 def key_distinct_rows(df: DataFrame, name: str, natural_key: Sequence[str], key_type: str = "int") -> DataFrame:
     """Key rows that are distinct on ``natural_key`` (a dimension), put first.
 
-    Rows are spread over hash buckets of the natural key and numbered by the
-    key, nulls first, within each bucket.
+    Rows are spread over hash blocks of the natural key (64 super-blocks of
+    1,024 blocks, so even a dimension of a billion members has about 15,000
+    per block) and numbered by the key, nulls first, within each block.
+    Only non-empty blocks take part, so a small dimension costs no more.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in natural_key]), F.lit(DIMENSION_BUCKETS))
-    keyed = assign_surrogate_key(df, name, [bucket], [F.col(c).asc_nulls_first() for c in natural_key], key_type)
+    h = F.xxhash64(*[F.col(c) for c in natural_key])
+    sup = F.pmod(h, F.lit(DIMENSION_SUPERS))
+    block = F.pmod(F.shiftright(h, 6), F.lit(DIMENSION_BLOCKS))
+    order = [F.col(c).asc_nulls_first() for c in natural_key]
+    keyed = assign_surrogate_key(df, name, [block], order, key_type, super_cols=[sup])
     return keyed.select(name, *[c for c in df.columns])
 
 
