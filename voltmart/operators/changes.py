@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.text import contains_ignore_case, trim_spaces
 from voltmart.operators.sequences import global_sequence, with_neighbour
+from voltmart.operators.star import join_dimension
 from voltmart.schemas import CHANGE_RECORD_COLUMNS
 
 LOCATION_COLUMNS = ["city", "county", "state", "postal_code"]
@@ -46,7 +47,10 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """
     base_rows = base.select("dol_vehicle_id", *CHANGE_RECORD_COLUMNS).distinct()
     last = last_change_per_vehicle(changes)
-    untouched = base_rows.join(last.select("dol_vehicle_id"), "dol_vehicle_id", "left_anti").select(
+    changed = last.select("dol_vehicle_id")
+    # The changed ids are broadcast when there are few enough, so the base
+    # rows are not shuffled again just to drop the changed vehicles.
+    untouched = join_dimension(base_rows, changed, ["dol_vehicle_id"], changed.count(), how="left_anti").select(
         "*",
         F.lit(None).cast("bigint").alias("last_change_id"),
         F.lit(None).cast("timestamp").alias("last_effective_at"),

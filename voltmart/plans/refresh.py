@@ -27,7 +27,7 @@ from voltmart.operators.changes import distinct_changes, last_change_per_vehicle
 from voltmart.operators.cleaning import clean_rows, staged_registrations
 from voltmart.operators.dimensions import dim_date, dim_location, dim_utility, dim_vehicle
 from voltmart.operators.keys import key_by_sequence, key_distinct_rows
-from voltmart.operators.star import fact_registration
+from voltmart.operators.star import fact_registration, join_dimension
 from voltmart.plans.warehouse import DIMENSIONS, Warehouse
 from voltmart.schemas import CHANGE_RECORD_COLUMNS, CLEAN_COLUMNS, FACT_COLUMNS
 from voltmart.sources.store import replace_table
@@ -58,6 +58,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed: DataFrame, root:
     """Apply the change feed to a built warehouse; returns the new version and a change summary."""
     ids, current = touched_records(distinct_changes(feed))
     ids = replace_table(ids, posixpath.join(root, "_touched"))
+    n_ids = ids.count()
 
     # Clean rows of the touched vehicles' current records, numbered after the existing ones.
     fresh = clean_rows(staged_registrations(current))
@@ -65,7 +66,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed: DataFrame, root:
     fresh = key_by_sequence(fresh, "_seq", "DOLVehicleID").withColumn(
         "CleanID", (F.col("_seq") + F.lit(clean_base)).cast("long")
     ).select(*CLEAN_COLUMNS)
-    kept_clean = wh.clean.join(ids, "DOLVehicleID", "left_anti").select(*CLEAN_COLUMNS)
+    kept_clean = join_dimension(wh.clean, ids, ["DOLVehicleID"], n_ids, how="left_anti").select(*CLEAN_COLUMNS)
     fresh = replace_table(fresh, posixpath.join(root, "_fresh_clean"))
 
     tables: dict[str, DataFrame] = {}
@@ -103,7 +104,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed: DataFrame, root:
     fact_base = _max_key(wh.fact, "EVFactKey")
     new_facts = fact_registration(fresh, {n: tables[n] for n in DIMENSIONS}, rows)
     new_facts = new_facts.withColumn("EVFactKey", (F.col("EVFactKey") + F.lit(fact_base)).cast("long"))
-    kept_facts = wh.fact.join(ids, "DOLVehicleID", "left_anti").select(*FACT_COLUMNS)
+    kept_facts = join_dimension(wh.fact, ids, ["DOLVehicleID"], n_ids, how="left_anti").select(*FACT_COLUMNS)
     n_new_facts = new_facts.count()
     n_kept_facts = kept_facts.count()
     store(
