@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.operators.star import join_dimension
+
 HOLDOUT_MODULUS = 5
 
 
@@ -68,7 +70,8 @@ def range_imputation(rows: DataFrame) -> DataFrame:
     scored = targets
     for i, level in enumerate(levels):
         means = train.groupBy(*level).agg(F.avg("ElectricRange").alias(f"_m{i}"))
-        scored = scored.join(means, level, "left")
+        # One row per group: broadcast when the counted number of groups is small.
+        scored = join_dimension(scored, means, level, means.count(), how="left")
     overall = train.agg(F.avg("ElectricRange")).first()[0]
     predicted = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], F.lit(overall).cast("double"))
     return scored.select(
