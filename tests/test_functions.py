@@ -16,7 +16,7 @@ def test_first_provider(spark):
         "NORTH POWER||SOUTH POWER": "NORTH POWER",
         "NORTH POWER, INC|X": "NORTH POWER",
         "|X": "",
-        "　 NORTH POWER \t|X": "NORTH POWER",
+        "\u3000 NORTH\u00a0POWER \t|X": "NORTH\u00a0POWER",
         None: "",
     }
     for value, expect in cases.items():
@@ -24,7 +24,7 @@ def test_first_provider(spark):
 
 
 def test_provider_names(spark):
-    got = one(spark, text.provider_names("v"), " A, INC | B ||A| C | ")
+    got = one(spark, text.provider_names("v"), " A, INC | B ||A|\u2003C\u2003| ")
     assert got == ["A", "B", "C"]
     assert one(spark, text.provider_names("v"), None) == []
 
