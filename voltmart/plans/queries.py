@@ -37,7 +37,7 @@ from voltmart.schemas import (
     WAREHOUSE_KEYS,
 )
 from voltmart.session import output_dir
-from voltmart.sources import delivered_csv, report_csv
+from voltmart.sources import csv_files, delivered_csv, report_csv
 from voltmart.sources.store import replace_table
 from voltmart.sources.tables import read_changes, read_csv_lines, read_registrations, read_utility_aliases
 from voltmart.streaming import change_feed, csv_deliveries
@@ -133,8 +133,9 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records that do not reach the fact, with the first rule each fails."""
-    return quarantine_rejected(read_registrations(spark, data_dir))
+    """Raw records that do not reach the fact, with the first rule each fails; stored for review."""
+    rejected = quarantine_rejected(read_registrations(spark, data_dir))
+    return replace_table(rejected, posixpath.join(output_dir(spark, "quarantine", data_dir), "rejected_registrations"))
 
 
 def _report(fn):
@@ -204,9 +205,15 @@ def _prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delimiter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commas left in the prepared text columns; logs a warning per affected column."""
-    audit = quality.delimiter_audit(_prepared_rows(spark, data_dir), DELIMITER_AUDIT_COLUMNS)
+    """Commas left in the prepared text columns.
+
+    Logs a warning per affected column and still writes the prepared records
+    as the load-ready CSV file, as the preparation step does.
+    """
+    prepared = _prepared_rows(spark, data_dir)
+    audit = quality.delimiter_audit(prepared, DELIMITER_AUDIT_COLUMNS)
     warn_commas(audit)
+    csv_files.write_prepared_csv(prepared, posixpath.join(output_dir(spark, "prepared_csv", data_dir), "registrations"))
     return audit
 
 
