@@ -42,3 +42,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote in this run."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
