@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # 'POINT (x y)' with two decimal numbers: x is longitude, y latitude.
 POINT_PATTERN = r"^POINT \(([-+]?(?:\d+\.?\d*|\.\d+)) ([-+]?(?:\d+\.?\d*|\.\d+))\)$"
 
@@ -31,8 +35,8 @@ def county_centroids(rows: DataFrame) -> DataFrame:
     )
 
 
-def location_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """Service regions: k-means over vehicle positions (Spark ML, iterative centroid refinement).
+def location_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 1_000) -> DataFrame:
+    """Service regions: k-means over vehicle positions (Spark ML), refined until the centres settle.
 
     Returns one row per region with its centre, the registrations assigned to
     it, their spread (mean distance to the centre in degrees) and their extent.
@@ -43,6 +47,8 @@ def location_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     pts = with_point(rows).filter(F.col("longitude").isNotNull())
     features = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="RegionId").fit(features)
+    if model.summary.numIter >= max_iter:
+        log.warning("Regions had not settled after %d refinements", max_iter)
     assigned = model.transform(features)
     centres = model.clusterCenters()
     spark = rows.sparkSession

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.keys import truncated_avg
 from voltmart.functions.text import first_provider, provider_names
+from voltmart.operators.components import connected_components
 from voltmart.schemas import BEV_NAME, PHEV_NAME
 from voltmart.session import ensure_checkpoint_dir
 
@@ -70,46 +71,12 @@ def provider_links(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, links
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex name of its connected group.
-
-    Min-label propagation with pointer jumping, on the DataFrame API. Each
-    round a vertex takes the smallest label among itself and its neighbours,
-    then the label of that label, so labels travel along paths of doubling
-    length. It stops when no label changes; each round's labels are
-    checkpointed so lineage stays short.
-    """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    edges = links.select(F.col("hub").alias("a"), F.col("name").alias("b")).unionByName(
-        links.select(F.col("name").alias("a"), F.col("hub").alias("b"))
-    ).checkpoint()
-    labels = vertices.select("name", F.col("name").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("name", "b"), "b").select(
-            F.col("a").alias("name"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("name").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "name", "left").select(
-            "name", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("name").alias("label"), F.col("label").alias("hop")), "label", "left"
-        ).select("name", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-        updated = jumped.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "name").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def utility_service_components(lists: DataFrame) -> DataFrame:
     """Each provider name with its group's smallest name and the group's size."""
     ensure_checkpoint_dir(lists.sparkSession)
     vertices, links = provider_links(lists)
-    labels = connected_components(vertices, links)
+    labels = vertices.join(connected_components(links, "hub", "name").withColumnRenamed("node", "name"), "name", "left")
+    labels = labels.select("name", F.coalesce("component", "name").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("ComponentSize"))
     return labels.join(sizes, "label").select(
         F.col("name").alias("ProviderName"), F.col("label").alias("ComponentId"), "ComponentSize"

@@ -17,8 +17,13 @@ from voltmart.operators.dimensions import utility_name
 from voltmart.operators.keys import key_by_sequence
 from voltmart.schemas import FACT_COLUMNS
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension (in bytes, as the optimizer estimates it from the stored files) that is shipped whole to every task.
+BROADCAST_BYTES = 64 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Size of a DataFrame by the optimizer's estimate, an upper bound where rows are filtered."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def join_dimension(
@@ -29,7 +34,7 @@ def join_dimension(
     how: str = "inner",
 ) -> DataFrame:
     """Join rows to a dimension, broadcasting it only when its size is known and small."""
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
+    if dim_rows is not None and estimated_bytes(dim) <= BROADCAST_BYTES:
         dim = F.broadcast(dim)
     return rows.join(dim, on, how)
 

@@ -39,18 +39,26 @@ from voltmart.schemas import (
 from voltmart.session import output_dir
 from voltmart.sources import csv_files, delivered_csv, report_csv
 from voltmart.sources.store import replace_table
-from voltmart.sources.tables import read_changes, read_csv_lines, read_registrations, read_utility_aliases
+from voltmart.sources.tables import (
+    input_signature,
+    read_changes,
+    read_csv_lines,
+    read_registrations,
+    read_utility_aliases,
+)
 from voltmart.streaming import change_feed, csv_deliveries
 
 log = logging.getLogger(__name__)
 
-# Outputs written earlier in this session, reused by jobs that build on them
-# instead of rewriting files that DataFrames already handed out still read.
-_written: dict[tuple[str, str, str], DataFrame] = {}
+# Outputs written earlier in this session from the same input files, reused by
+# the jobs that build on them.
+_written: dict[tuple[str, str, str, str], DataFrame] = {}
+_INPUTS = ("ev_registrations", "registration_changes", "raw_csv_lines")
 
 
-def _key(spark: SparkSession, kind: str, data_dir: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, kind, data_dir.rstrip("/"))
+def _key(spark: SparkSession, kind: str, data_dir: str) -> tuple[str, str, str, str]:
+    inputs = str(input_signature(spark, data_dir, _INPUTS))
+    return (spark.sparkContext.applicationId, kind, data_dir.rstrip("/"), inputs)
 
 
 def _remember(spark: SparkSession, kind: str, data_dir: str, df: DataFrame) -> DataFrame:
@@ -312,8 +320,8 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def export(name: str) -> tuple[str, int]:
         path = posixpath.join(folder, name)
-        report_csv.export_report(getattr(reports, name)(wh), path)
-        return name, spark.read.text(path).filter(F.col("value") != "").count()
+        written = report_csv.export_report(getattr(reports, name)(wh), path)
+        return name, spark.read.text(written).filter(F.col("value") != "").count()
 
     # Six small independent writes, submitted together.
     with ThreadPoolExecutor(max_workers=len(REPORT_SCHEMAS)) as pool:

@@ -19,6 +19,8 @@ built one, and the job returns what changed per table.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +91,9 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed: DataFrame, root:
         build, key, natural = DERIVED[name]
         old = wh.tables[name]
         candidates = build(fresh).drop(key) if name != "dimDate" else build(fresh)
-        new_members = candidates.join(old.select(*natural), natural, "left_anti")
+        known = old.select(*[F.col(c).alias(f"_{c}") for c in natural])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural])
+        new_members = candidates.join(known, same, "left_anti")
         if name == "dimDate":
             appended = new_members
         else:

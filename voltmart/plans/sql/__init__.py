@@ -1,17 +1,15 @@
-"""Independent SQL statements of what several jobs return, runnable on DuckDB.
+"""SQL statements of what several jobs return, runnable on DuckDB.
 
-A ``<name>.sql`` whose first line is ``-- continues: clean_and_fact_rows``
-continues the WITH clause of that file (clean rows and fact rows derived
-straight from ``ev_registrations``); the others stand alone. The statements
-restate the rules without sharing code with the Spark jobs. Tests run them
-over the same input tables and compare.
+A ``<name>.sql`` whose first line is ``-- continues: fact_rows`` continues the
+WITH clause of that file and needs the stored clean table as view ``clean``;
+the others need only the input tables. Tests run them beside the jobs.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-PREFIX = "clean_and_fact_rows"
+PREFIX = "fact_rows"
 
 
 def statement(name: str) -> str:
@@ -24,11 +22,11 @@ def statement(name: str) -> str:
     return prefix + "\n" + body
 
 
-def names() -> list[str]:
-    """Jobs that have a statement."""
-    here = resources.files(__package__)
+def names(inputs_only: bool = False) -> list[str]:
+    """Jobs that have a statement; with ``inputs_only``, those whose statement reads the input tables alone."""
+    found = (p for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name != f"{PREFIX}.sql")
     return sorted(
-        p.name[: -len(".sql")]
-        for p in here.iterdir()
-        if p.name.endswith(".sql") and p.name != f"{PREFIX}.sql"
+        p.name.removesuffix(".sql")
+        for p in found
+        if not inputs_only or not p.read_text(encoding="utf-8").startswith("-- continues")
     )

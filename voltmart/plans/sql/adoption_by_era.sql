@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT CAST(row_number() OVER (ORDER BY min(ModelYear)) AS INTEGER) AS Rank,
        EVEra, Decade,
        CAST(count(*) AS BIGINT) AS Registrations,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT CAST(row_number() OVER (ORDER BY ModelYear, EVTypeCode) AS INTEGER) AS Rank,
        ModelYear, EVEra, EVTypeCode,
        CAST(count(*) AS BIGINT) AS Registrations,

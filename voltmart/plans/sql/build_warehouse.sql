@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT 'EVClean' AS TableName, CAST(count(*) AS BIGINT) AS Rows FROM clean
 UNION ALL SELECT 'dimVehicle', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT Make, Model FROM clean)
 UNION ALL SELECT 'dimLocation', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT City, County, State, PostalCode FROM clean)

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT CAST(row_number() OVER (ORDER BY EVTypeCode, count(*) DESC, CAFVShortLabel) AS INTEGER) AS Rank,
        EVTypeCode, CAFVShortLabel, IsEligible,
        CAST(count(*) AS BIGINT) AS Registrations,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , cafv AS (
   SELECT CAST(row_number() OVER (ORDER BY EVTypeCode, count(*) DESC, CAFVShortLabel) AS INTEGER) AS Rank,
          EVTypeCode, CAFVShortLabel, CAST(count(*) AS BIGINT) AS Registrations

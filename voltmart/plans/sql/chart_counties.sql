@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , top AS (
   SELECT * FROM (
     SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, County, State) AS INTEGER) AS Rank, County,

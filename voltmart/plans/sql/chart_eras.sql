@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , by_era AS (
   SELECT EVEra, Decade, count(*) AS Registrations,
          sum(ElectricRange) // nullif(count(ElectricRange), 0) AS AvgElectricRange,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , by_make AS (
   SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, Make) AS INTEGER) AS Rank, Make,
          CAST(count(*) AS BIGINT) AS Registrations,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT 'VehicleKey' AS ForeignKey, CAST(0 AS BIGINT) AS OrphanRows, CAST(0 AS BIGINT) AS NullRows
 UNION ALL SELECT 'LocationKey', 0, 0
 UNION ALL SELECT 'EVTypeKey', 0, 0

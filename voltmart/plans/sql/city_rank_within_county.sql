@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT County, State, City, CAST(count(*) AS BIGINT) AS Registrations,
        CAST(row_number() OVER (PARTITION BY County, State ORDER BY count(*) DESC, City) AS INTEGER) AS RankInCounty,
        count(*) / CAST(sum(count(*)) OVER (PARTITION BY County, State) AS DOUBLE) AS CountyShare

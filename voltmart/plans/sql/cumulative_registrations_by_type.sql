@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT EVTypeCode, ModelYear, CAST(count(*) AS BIGINT) AS Registrations,
        CAST(sum(count(*)) OVER (PARTITION BY EVTypeCode ORDER BY ModelYear) AS BIGINT) AS CumulativeRegistrations
 FROM fact_rows

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT 'registrations_by_make' AS Report, CAST(count(DISTINCT Make) AS BIGINT) AS Rows FROM fact_rows
 UNION ALL SELECT 'bev_phev_by_year', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT ModelYear, EVEra, EVTypeCode FROM fact_rows)
 UNION ALL SELECT 'top_counties', CAST(least(15, count(*)) AS BIGINT) FROM (SELECT DISTINCT County, State FROM fact_rows)

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT CAST(CASE grouping(Make, Model, ModelYear) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS Level,
        Make, Model, ModelYear,
        CAST(count(*) AS BIGINT) AS Registrations,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT County, State, Make, CAST(count(*) AS BIGINT) AS Registrations,
        count(*) / CAST(sum(count(*)) OVER (PARTITION BY County, State) AS DOUBLE) AS ShareOfCounty
 FROM fact_rows

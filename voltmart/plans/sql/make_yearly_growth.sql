@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , counts AS (
   SELECT Make, ModelYear, CAST(count(*) AS BIGINT) AS Registrations FROM fact_rows GROUP BY Make, ModelYear
 )

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT Make, Model,
        CAST(count(*) AS BIGINT) AS Registrations,
        min(ElectricRange) AS MinElectricRange,

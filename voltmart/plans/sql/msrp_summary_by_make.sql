@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT Make,
        CAST(count(*) AS BIGINT) AS PricedRegistrations,
        min(BaseMSRP) AS MinMSRP,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT State, StateLabel,
        CAST(count(*) AS BIGINT) AS Registrations,
        CAST(count(*) FILTER (WHERE EVTypeKey = 1) AS BIGINT) AS BEVCount,

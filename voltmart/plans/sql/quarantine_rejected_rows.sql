@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , reasons AS (
   SELECT r.*,
     CASE

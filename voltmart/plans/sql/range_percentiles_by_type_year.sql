@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT EVTypeCode, ModelYear,
        CAST(count(ElectricRange) AS BIGINT) AS RangeCount,
        CAST(quantile_disc(ElectricRange, 0.5) AS INTEGER) AS MedianRange,

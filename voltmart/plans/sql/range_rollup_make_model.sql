@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT CAST(CASE grouping(Make, Model) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS Level,
        Make, Model,
        CAST(count(*) AS BIGINT) AS Registrations,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT County, State, StateLabel,
        CAST(count(*) AS BIGINT) AS Registrations,
        CAST(sum(ElectricRange) // nullif(count(ElectricRange), 0) AS BIGINT) AS AvgElectricRange,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , kept AS (
   SELECT electric_utility, electric_range,
          CASE WHEN contains(lower(nullif(ev_type, '')), 'battery') THEN 'BEV' ELSE 'PHEV' END AS code

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT Make, Model, Registrations, RankInMake FROM (
   SELECT Make, Model, CAST(count(*) AS BIGINT) AS Registrations,
          CAST(row_number() OVER (PARTITION BY Make ORDER BY count(*) DESC, Model) AS INTEGER) AS RankInMake

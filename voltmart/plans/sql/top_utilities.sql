@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, UtilityLabel) AS INTEGER) AS Rank,
          UtilityLabel,

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT CAST(grouping(EVTypeCode, EVEra, StateLabel) AS INTEGER) AS GroupingId,
        EVTypeCode, EVEra, StateLabel,
        CAST(count(*) AS BIGINT) AS Registrations

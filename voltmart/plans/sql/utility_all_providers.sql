@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 , kept AS (
   SELECT r.electric_utility
   FROM ev_registrations r

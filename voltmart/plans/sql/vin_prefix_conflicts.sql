@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT VIN, CAST(count(DISTINCT (Make, Model)) AS BIGINT) AS DistinctMakeModels, CAST(count(*) AS BIGINT) AS Rows
 FROM clean
 GROUP BY VIN

@@ -1,4 +1,4 @@
--- continues: clean_and_fact_rows
+-- continues: fact_rows
 SELECT ModelYear, EVTypeCode,
        CAST(count(*) AS BIGINT) AS Registrations,
        CAST(count(*) FILTER (WHERE ElectricRange = 0) AS BIGINT) AS ZeroRangeRows,

@@ -32,8 +32,8 @@ from voltmart.operators.keys import key_by_position
 from voltmart.operators.star import fact_registration, star_join, with_dimensions
 from voltmart.schemas import CLEAN_COLUMNS, WAREHOUSE_KEYS
 from voltmart.session import output_dir
-from voltmart.sources.store import is_written_table, replace_table
-from voltmart.sources.tables import SOURCE_FILE, SOURCE_ROW, read_registrations
+from voltmart.sources.store import current_version, open_table, replace_table
+from voltmart.sources.tables import SOURCE_FILE, SOURCE_ROW, input_signature, read_registrations
 
 DIMENSIONS = ["dimVehicle", "dimLocation", "dimEVType", "dimCAFV", "dimUtility", "dimDate"]
 
@@ -115,25 +115,12 @@ def table_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(data, "TableName string, Rows bigint")
 
 
-_built: dict[tuple[str, str], Warehouse] = {}
+_built: dict[tuple[str, str, str], Warehouse] = {}
 _lock = threading.Lock()
 
 CURRENT = "_current"
 
 
-def input_signature(spark: SparkSession, data_dir: str) -> list[list]:
-    """Path, size and modification time of every registration input file."""
-    files = read_registrations(spark, data_dir).inputFiles()
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append([f, int(status.getLen()), int(status.getModificationTime())])
-    return out
-
-
 def publish(spark: SparkSession, base: str, wh: Warehouse, signature: list[list]) -> None:
     """Point ``base/_current`` at a finished build, with what it read and wrote."""
     body = json.dumps({"version": __version__, "inputs": signature, "root": wh.root, "rows": wh.rows}, sort_keys=True)
@@ -143,16 +130,16 @@ def publish(spark: SparkSession, base: str, wh: Warehouse, signature: list[list]
 def stored_warehouse(spark: SparkSession, base: str, signature: list[list]) -> Warehouse | None:
     """The current build under ``base`` if it was made by this version from the same inputs."""
     pointer = posixpath.join(base, CURRENT)
-    if not is_written_table(spark, pointer):
+    if current_version(spark, pointer) is None:
         return None
-    body = json.loads(spark.read.parquet(pointer).first()["manifest"])
+    body = json.loads(open_table(spark, pointer).first()["manifest"])
     if body.get("version") != __version__ or body.get("inputs") != signature:
         return None
     root = body["root"]
     names = [name for name, _ in WAREHOUSE_KEYS]
-    if not all(is_written_table(spark, posixpath.join(root, n)) for n in names):
+    if not all(current_version(spark, posixpath.join(root, n)) for n in names):
         return None
-    tables = {n: spark.read.parquet(posixpath.join(root, n)) for n in names}
+    tables = {n: open_table(spark, posixpath.join(root, n)) for n in names}
     return Warehouse(root, tables, {n: int(body["rows"][n]) for n in names})
 
 
@@ -165,18 +152,18 @@ def new_build_root(base: str) -> str:
 def warehouse_for(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
     """The warehouse built from ``data_dir``'s registrations.
 
-    Built once per session. The current build stored by an earlier session
+    Built once per session and state of the input files. The current build stored by an earlier session
     is reused when its manifest shows the same library version and the same
     input files (path, size, modification time). Otherwise, or with
     ``rebuild``, a full refresh is written into a new build folder and then
     published as current, so tables already handed out keep reading the
     build they came from.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    signature = input_signature(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), json.dumps(signature))
     with _lock:
         if rebuild or key not in _built:
             base = output_dir(spark, "warehouse", data_dir)
-            signature = input_signature(spark, data_dir)
             wh = None if rebuild else stored_warehouse(spark, base, signature)
             if wh is None:
                 raw = read_registrations(spark, data_dir, with_position=True)

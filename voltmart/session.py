@@ -21,7 +21,11 @@ def shared_root(spark: SparkSession) -> str:
     """Root folder for written tables: the warehouse setting, else the checkpoint folder."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
-        base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            base = spark.conf.get("spark.sql.warehouse.dir")
+            if base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(f"Set spark.checkpoint.dir or {WAREHOUSE_CONF} to a shared folder; {base} is local")
         root = posixpath.join(base.rstrip("/"), "voltmart")
     return root.rstrip("/")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmart.schemas import CSV_HEADER_NAMES, MISSING_TOKENS, PREPARED, PREPARED_COLUMNS, RAW_REGISTRATION
-from voltmart.sources.store import is_written_table, path_exists
+from voltmart.sources.store import current_version, write_version
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,21 +64,17 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_prepared_csv(prepared: DataFrame, path: str) -> None:
     """Write load-ready records with a header; quote only where needed, '' written empty."""
-    spark = prepared.sparkSession
-    if path_exists(spark, path) and not is_written_table(spark, path):
-        raise RuntimeError(f"Refusing to replace {path}: it is not a file written by these jobs")
-    (
+    writer = (
         prepared.select(*PREPARED_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    write_version(prepared.sparkSession, path, writer.csv)
 
 
 def load_staging_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -93,5 +89,5 @@ def load_staging_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .schema(PREPARED)
-        .csv(path)
+        .csv(current_version(spark, path) or path)
     )

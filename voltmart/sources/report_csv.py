@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltmart.sources.store import is_written_table, path_exists
+from voltmart.sources.store import current_version, write_version
 
 
-def export_report(df: DataFrame, path: str) -> None:
-    """Write a report as one headerless CSV file, rows in Rank order, without Rank.
+def export_report(df: DataFrame, path: str) -> str:
+    """Write a report as one headerless CSV file, rows in Rank order, without Rank; returns its folder.
 
     Nulls are empty fields. A report has one row per dimension member at most,
     so gathering it into one file is cheap; the rows are sorted before the
     single-partition coalesce, which keeps their order.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path) and not is_written_table(spark, path):
-        raise RuntimeError(f"Refusing to replace {path}: it is not a report written by these jobs")
     out = df.orderBy("Rank").drop("Rank").coalesce(1)
-    out.write.mode("overwrite").option("header", False).option("nullValue", "").option(
+    writer = out.write.option("header", False).option("nullValue", "").option(
         "escape", '"'
-    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return write_version(df.sparkSession, path, writer.csv)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType, rank: str = "Rank") -> DataFrame:
@@ -32,7 +30,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType, rank: str
     file is read whole so its line numbers are exact; a report file is small
     by construction.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.text(current_version(spark, path) or path, wholetext=True)
     text = F.regexp_replace(F.col("value"), "^\ufeff", "")
     lines = files.select(F.posexplode(F.split(text, "\r?\n")).alias("_pos", "_line")).filter(
         F.col("_line") != ""

@@ -1,12 +1,18 @@
-"""Writing tables as full refreshes.
+"""Writing tables as full refreshes that survive a failed write.
 
-A table is a Parquet folder. Replacing one only ever replaces a folder that
-holds a table written earlier by these jobs (Spark's ``_SUCCESS`` marker is
-there); any other existing path is refused rather than overwritten.
+A table is a folder of versions. Each write goes into a version of its own,
+and the newest one that Spark finished (its ``_SUCCESS`` marker is there) is
+the table. A write that fails leaves the table as it was, a rerun simply adds
+the next version, and DataFrames handed out earlier keep reading theirs.
 """
 
 from __future__ import annotations
 
+import posixpath
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,31 +23,45 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of the table at ``path``."""
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(posixpath.join(path, name, "_SUCCESS"))):
+            return posixpath.join(path, name)
+    return None
 
 
-def is_written_table(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a completed table write."""
-    fs, hpath, jvm = _fs_and_path(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new version of the table at ``path``; returns the version's folder."""
+    folder = posixpath.join(path, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    try:
+        write(folder)
+    except BaseException:
+        delete_folder(spark, folder)
+        raise
+    return folder
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Full refresh: write ``df`` as the table at ``path`` and return it read back.
 
-    Rerunning replaces the earlier contents. Reading the written files back
-    cuts the lineage, so later steps start from stored data.
+    Reading the written files back cuts the lineage, so later steps start from
+    stored data.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path) and not is_written_table(spark, path):
-        raise RuntimeError(f"Refusing to replace {path}: it is not a table written by these jobs")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    return df.sparkSession.read.parquet(write_version(df.sparkSession, path, writer.parquet))
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as last written."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(version)
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:

@@ -13,19 +13,6 @@ SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions than cores.
-
-    A small table in one or two Parquet row groups reads as one or two tasks,
-    leaving the per-row text work on as many cores. Large inputs already split
-    into more partitions than cores and are left as read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
@@ -43,17 +30,17 @@ def read_registrations(spark: SparkSession, data_dir: str, with_position: bool =
             F.col("_metadata.file_path").alias(SOURCE_FILE),
             F.col("_metadata.row_index").alias(SOURCE_ROW),
         )
-    return spread(df)
+    return df
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration change feed, as delivered (replays included)."""
-    return spread(spark.read.schema(REGISTRATION_CHANGE).parquet(table_path(data_dir, "registration_changes")))
+    return spark.read.schema(REGISTRATION_CHANGE).parquet(table_path(data_dir, "registration_changes"))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered CSV files."""
-    return spread(spark.read.schema(RAW_CSV_LINE).parquet(table_path(data_dir, "raw_csv_lines")))
+    return spark.read.schema(RAW_CSV_LINE).parquet(table_path(data_dir, "raw_csv_lines"))
 
 
 def read_utility_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +49,27 @@ def read_utility_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A table folder read as a stream of its parquet files, in file order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table read as a stream of its parquet files, whether it is one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir.rstrip("/"))
+    if is_folder:
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def input_signature(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("ev_registrations",)) -> list[list]:
+    """Path, size and modification time of every file of the named tables; a table that is absent has none."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                out.append([status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())])
+    return sorted(out)
