@@ -30,6 +30,8 @@ def whole_shares(weights: dict[str, float], slots: int) -> dict[str, int]:
     """Slots of a period for each source, in proportion to its weight, at least one each, ``slots`` in all."""
     if slots < len(weights):
         raise ValueError(f"{len(weights)} sources need a period of as many slots")
+    if not weights:
+        return {}
     total, spare = sum(weights.values()), slots - len(weights)
     exact = {s: w / total * spare for s, w in weights.items()} if total else dict.fromkeys(weights, 0.0)
     shares = {s: 1 + int(x) for s, x in exact.items()}
@@ -65,6 +67,13 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     source counts as one named by the empty string. Within a source, order is by
     a hash of doc_id. Existing columns of the three names are replaced.
     """
+    kept = [c for c in docs.columns if c not in ("slot", "place", "on_target")]
+    placed = _placed(docs, weights, block_docs)
+    return placed.select(*kept, F.col("_at").alias("slot"), F.col("_place").alias("place"), F.col("_on_target").alias("on_target"))
+
+
+def _placed(docs: DataFrame, weights: dict[str, float] | None, block_docs: int) -> DataFrame:
+    """All rows and columns of ``docs`` with _at (slot), _place and _on_target."""
     spark, source = docs.sparkSession, F.coalesce("source", F.lit(""))
     counts = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}  # one row for each source
     wanted = {s: (weights.get(s, 0.0) if weights else n**TEMPERATURE) for s, n in counts.items()}
@@ -77,7 +86,7 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     ends = [n // block_docs // shares[s] * len(order) + slot_of[s, n // block_docs % shares[s]] for s, n in counts.items()]
 
     buckets = max(1, sum(counts.values()) // BUCKET_DOCS)
-    keyed = docs.drop("slot", "place", "on_target").withColumns(
+    keyed = docs.withColumns(
         {"_source": source, "_hash": F.xxhash64("doc_id"), "_bucket": F.pmod(F.xxhash64("doc_id"), F.lit(buckets))}
     )
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,15 +102,15 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
         F.broadcast(period.drop("_share")), ["_source", "_i"]  # a row for each slot of a period
     )
     slot = F.floor(block / F.col("_share")) * F.lit(len(order)) + F.col("_slot")
-    placed = placed.withColumns({"slot": slot, "place": (F.col("_n") % block_docs).cast("int")})
-    kept = [c for c in docs.columns if c not in ("slot", "place", "on_target")]
-    return placed.select(*kept, "slot", "place", (F.col("slot") < min(ends, default=0)).alias("on_target"))
+    return placed.withColumns(
+        {"_at": slot, "_place": (F.col("_n") % block_docs).cast("int"), "_on_target": slot < min(ends, default=0)}
+    )
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All documents with their columns, laid out over files and rows in the order of the mixture."""
-    placed = scheduled(docs, weights)
-    return placed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)
+    placed = _placed(docs, weights, BLOCK_DOCS)
+    return placed.repartitionByRange("_at", "_place").sortWithinPartitions("_at", "_place").select(*docs.columns)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
