@@ -122,15 +122,24 @@ def brute_hourly(rows):
     return sorted((k[0], k[0] + dt.timedelta(hours=1), k[1], v[0], v[1]) for k, v in counts.items())
 
 
-def test_hourly_stream_over_batches_and_restart(spark):
-    rows = sorted(made_up_feed(seed=5, n=200), key=lambda r: r[4])
+@pytest.mark.parametrize("order", ["arrival", "shuffled"])
+def test_hourly_stream_over_batches_and_restart(spark, order):
+    rows = made_up_feed(seed=5, n=200)
+    rows.sort(key=lambda r: r[4])
+    if order == "shuffled":
+        random.Random(1).shuffle(rows)
     folder = _write_batches(spark, rows, 4)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = spark.read.schema(REGISTRATION_CHANGE).option("recursiveFileLookup", "true").parquet(folder)
-    first = sorted(tuple(r) for r in change_feed.run_hourly_counts(spark, _stream(spark, folder), table, root).collect())
+    first = sorted(tuple(r) for r in change_feed.run_hourly_counts(spark, _stream(spark, folder), root).collect())
     assert first == brute_hourly(rows)
-    again = sorted(tuple(r) for r in change_feed.run_hourly_counts(spark, _stream(spark, folder), table, root).collect())
+    again = sorted(tuple(r) for r in change_feed.run_hourly_counts(spark, _stream(spark, folder), root).collect())
     assert again == first
+    # Emitted windows have passed their allowance on the arrival clock and are open no more.
+    clock = max(r[4] for r in rows)
+    due = {(s, k) for s, e, k, *_ in first if e + dt.timedelta(hours=24) <= clock}
+    hour = dt.timedelta(hours=1)
+    emitted = {(dt.datetime(1970, 1, 1) + r.hour * hour, r.change_kind) for r in change_feed.emitted_counts(spark, root).collect()}
+    assert emitted == due
 
 
 def test_dedup_stream_restart_emits_each_change_once(spark):

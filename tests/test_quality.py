@@ -16,7 +16,7 @@ def test_primary_key_faults(spark):
 def test_foreign_key_faults(spark):
     fact = spark.createDataFrame([(1,), (2,), (9,), (None,), (9,)], "VehicleKey int")
     dim = spark.createDataFrame([(1,), (2,)], "VehicleKey int")
-    r = quality.check_foreign_key(fact, "VehicleKey", dim, "VehicleKey", 2).first()
+    r = quality.check_foreign_keys(fact, [("VehicleKey", dim, "VehicleKey")], {"VehicleKey": 2}).first()
     assert (r.OrphanRows, r.NullRows) == (2, 1)
 
 

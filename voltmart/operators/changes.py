@@ -7,13 +7,14 @@ order they arrived in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.text import contains_ignore_case, trim_spaces
 from voltmart.operators.sequences import global_sequence, with_neighbour
 from voltmart.operators.star import join_dimension
 from voltmart.schemas import CHANGE_RECORD_COLUMNS
+from voltmart.session import ensure_checkpoint_dir
 
 LOCATION_COLUMNS = ["city", "county", "state", "postal_code"]
 MICROS_PER_HOUR = 3_600_000_000
@@ -46,7 +47,8 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     distinct. A vehicle whose last change is a retirement has no row.
     """
     base_rows = base.select("dol_vehicle_id", *CHANGE_RECORD_COLUMNS).distinct()
-    last = last_change_per_vehicle(changes)
+    ensure_checkpoint_dir(base.sparkSession)
+    last = last_change_per_vehicle(changes).checkpoint()
     changed = last.select("dol_vehicle_id")
     # The changed ids are broadcast when there are few enough, so the base
     # rows are not shuffled again just to drop the changed vehicles.
@@ -157,6 +159,69 @@ def fleet_by_county(current: DataFrame) -> DataFrame:
     )
 
 
+def _month_index(ts: Column) -> Column:
+    date = utc_date(ts)
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def fleet_by_month(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Vehicles of each (county, state) at every month's end, and how many arrived and left.
+
+    A vehicle is in every county that one of its rows names. Its rows of
+    ``base`` hold until the month of its first change; after that, the last
+    change of a month holds until the next month with one. Each such stay adds
+    a vehicle to a county in one month and takes it away in another. The moves
+    are added up per vehicle first, so a vehicle that stays put does not move,
+    and then per county, whose fleet is the running total.
+    """
+    ensure_checkpoint_dir(base.sparkSession)
+    place = ["county", "state"]
+    bev = F.coalesce(contains_ignore_case("ev_type", "battery"), F.lit(False)).cast("int").alias("bev")
+    image = F.struct("change_kind", *place, bev)
+    monthly = (
+        changes.groupBy("dol_vehicle_id", _month_index(F.col("effective_at")).alias("month"))
+        .agg(F.max_by(image, F.struct("effective_at", "change_id")).alias("last"))
+        .checkpoint()
+    )
+    first, final = monthly.agg(F.min("month"), F.max("month")).first()
+    first, final = first or 0, final or -1  # without changes there are no months
+    in_turn = Window.partitionBy("dol_vehicle_id").orderBy("month")  # one row a month at most
+    stays = monthly.withColumn("until", F.lead("month").over(in_turn)).where("last.change_kind != 'retire'")
+    stays = stays.select("dol_vehicle_id", "last.county", "last.state", "last.bev", "month", "until")
+    changed = monthly.groupBy("dol_vehicle_id").agg(F.min("month").alias("until"))
+    before = base.select("dol_vehicle_id", *place, bev).groupBy("dol_vehicle_id", *place).agg(F.max("bev").alias("bev"))
+    before = before.join(changed, "dol_vehicle_id", "left").withColumn("month", F.lit(first - 1))
+
+    ends = F.array(
+        F.struct(F.col("month"), F.lit(1).alias("vehicles"), F.col("bev")),
+        F.struct(F.col("until").alias("month"), F.lit(-1).alias("vehicles"), (-F.col("bev")).alias("bev")),
+    )
+    moves = stays.unionByName(before).select("dol_vehicle_id", *place, F.inline(ends)).where("month is not null")
+    moves = moves.groupBy("dol_vehicle_id", *place, "month").agg(F.sum("vehicles").alias("vehicles"), F.sum("bev").alias("bev"))
+    changes_in_month = moves.groupBy(*place, "month").agg(
+        F.count_if(F.col("vehicles") > 0).alias("Arrived"), F.count_if(F.col("vehicles") < 0).alias("Departed"), F.sum("bev").alias("bev")
+    )
+    county = Window.partitionBy(*place).orderBy("month")  # one row a month at most
+    so_far = county.rowsBetween(Window.unboundedPreceding, 0)
+    fleets = changes_in_month.select(
+        "*",
+        F.sum(F.col("Arrived") - F.col("Departed")).over(so_far).alias("Vehicles"),
+        F.sum("bev").over(so_far).alias("BEVVehicles"),
+        F.coalesce(F.lead("month").over(county) - 1, F.lit(final)).alias("until"),
+    ).where(F.col("until") >= F.col("month"))
+    # Months without a move repeat the fleet of the month before.
+    every = fleets.withColumn("at", F.explode(F.sequence("month", "until"))).where(F.col("at") >= first)
+    moved = F.col("at") == F.col("month")
+    return every.select(
+        F.make_date(F.floor(F.col("at") / 12).cast("int"), (F.col("at") % 12 + 1).cast("int"), F.lit(1)).alias("Month"),
+        *place,
+        "Vehicles",
+        "BEVVehicles",
+        F.when(moved, F.col("Arrived")).otherwise(F.lit(0)).cast("long").alias("Arrived"),
+        F.when(moved, F.col("Departed")).otherwise(F.lit(0)).cast("long").alias("Departed"),
+    ).where("Vehicles > 0 or Departed > 0")
+
+
 def hour_index(ts: Column) -> Column:
     """Whole UTC hours since the epoch."""
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.operators.star import join_dimension
+from voltmart.session import ensure_checkpoint_dir
 
 HOLDOUT_MODULUS = 5
 
@@ -57,23 +58,25 @@ def range_imputation(rows: DataFrame) -> DataFrame:
     seen in training. Held-out known rows are scored to measure the error;
     rows recording 0 (not researched) get an imputed range.
     """
-    known = rows.filter(F.col("ElectricRange") > 0)
-    train = known.filter(~is_holdout())
-    levels = [["Make", "Model", "ModelYear"], ["Make", "Model"], ["Make"]]
-    targets = known.filter(is_holdout()).select(
-        "DOLVehicleID", F.lit("holdout").alias("Role"), F.col("ElectricRange").alias("ActualRange"), "Make", "Model", "ModelYear"
-    ).unionByName(
-        rows.filter(F.col("ElectricRange") == 0).select(
-            "DOLVehicleID", F.lit("impute").alias("Role"), F.lit(0).alias("ActualRange"), "Make", "Model", "ModelYear"
-        )
+    grain = ["Make", "Model", "ModelYear"]
+    known = F.col("ElectricRange") > 0
+    # Sums at the finest level, stored once; every coarser mean is made from them.
+    ensure_checkpoint_dir(rows.sparkSession)
+    sums = (
+        rows.filter(known & ~is_holdout())
+        .groupBy(*grain)
+        .agg(F.sum("ElectricRange").alias("_miles"), F.count(F.lit(1)).alias("_rows"))
+        .checkpoint()
     )
-    scored = targets
-    for i, level in enumerate(levels):
-        means = train.groupBy(*level).agg(F.avg("ElectricRange").alias(f"_m{i}"))
-        # One row per group: broadcast when the counted number of groups is small.
-        scored = join_dimension(scored, means, level, means.count(), how="left")
-    overall = train.agg(F.avg("ElectricRange")).first()[0]
-    predicted = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], F.lit(overall).cast("double"))
+    mean = F.sum("_miles") / F.sum("_rows")
+    role = F.when(F.col("ElectricRange") == 0, F.lit("impute")).when(known & is_holdout(), F.lit("holdout"))
+    scored = rows.select("DOLVehicleID", role.alias("Role"), F.col("ElectricRange").alias("ActualRange"), *grain)
+    scored = scored.filter(F.col("Role").isNotNull())
+    for n in (3, 2, 1):
+        means = sums.groupBy(*grain[:n]).agg(mean.alias(f"_mean{n}"))
+        scored = join_dimension(scored, means, grain[:n], means.count(), how="left")
+    overall = sums.agg(mean).first()[0]
+    predicted = F.coalesce("_mean3", "_mean2", "_mean1", F.lit(overall).cast("double"))
     return scored.select(
         "DOLVehicleID", "Role", F.col("ActualRange").cast("int").alias("ActualRange"), predicted.cast("double").alias("PredictedRange")
     )

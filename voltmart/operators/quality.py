@@ -41,21 +41,27 @@ def check_primary_keys(tables: dict[str, DataFrame], keys: Sequence[tuple[str, s
     return _union([check_primary_key(tables[t], t, k) for t, k in keys])
 
 
-def check_foreign_key(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, dim_rows: int | None) -> DataFrame:
-    """OrphanRows (non-null key absent from the dimension) and NullRows for one fact key."""
-    keys = dim.select(F.col(dim_key).alias(fk), F.lit(True).alias("_found")).distinct()
-    looked_up = join_dimension(fact.select(fk), keys, [fk], dim_rows, how="left")
-    return looked_up.agg(
-        F.count_if(F.col(fk).isNotNull() & F.col("_found").isNull()).cast("long").alias("OrphanRows"),
-        F.count_if(F.col(fk).isNull()).cast("long").alias("NullRows"),
-    ).select(F.lit(fk).alias("ForeignKey"), "OrphanRows", "NullRows")
-
-
 def check_foreign_keys(
     fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]], dim_rows: dict[str, int | None]
 ) -> DataFrame:
-    """One row per fact foreign key; ``dims`` lists (fact key, dimension, dimension key)."""
-    return _union([check_foreign_key(fact, fk, d, k, dim_rows.get(fk)) for fk, d, k in dims])
+    """OrphanRows (non-null key absent from the dimension) and NullRows, one row per fact key.
+
+    ``dims`` lists (fact key, dimension, dimension key). The fact is read once:
+    each row looks up all its keys, and one aggregation counts every outcome.
+    """
+    rows, counts = fact.select(*[fk for fk, _, _ in dims]), []
+    for fk, dim, dim_key in dims:
+        keys = dim.select(F.col(dim_key).alias(fk), F.lit(True).alias(f"_has_{fk}")).distinct()
+        rows = join_dimension(rows, keys, [fk], dim_rows.get(fk), how="left")
+        counts += [
+            F.count_if(F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull()).alias(f"_orphans_{fk}"),
+            F.count_if(F.col(fk).isNull()).alias(f"_nulls_{fk}"),
+        ]
+    results = [
+        F.struct(F.lit(fk).alias("ForeignKey"), F.col(f"_orphans_{fk}").alias("OrphanRows"), F.col(f"_nulls_{fk}").alias("NullRows"))
+        for fk, _, _ in dims
+    ]
+    return rows.agg(*counts).select(F.inline(F.array(*results)))
 
 
 def check_column_limits(df: DataFrame, table: str, widths: Sequence[tuple[str, int]]) -> DataFrame:

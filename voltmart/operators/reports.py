@@ -24,6 +24,23 @@ def _counts():
     ]
 
 
+def _full_detail(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows counted once per combination of the columns, so that subtotals are made from few rows."""
+    return rows.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.col("ElectricRange").cast("long")).alias("_miles"),
+        F.count("ElectricRange").alias("_ranges"),
+    )
+
+
+def _subtotals():
+    """What :func:`_counts` gives, from rows of :func:`_full_detail`."""
+    return [
+        F.sum("_rows").alias("Registrations"),
+        F.call_function("div", F.sum("_miles"), F.nullif(F.sum("_ranges"), F.lit(0))).alias("AvgElectricRange"),
+    ]
+
+
 def _type_counts():
     return [
         count_where(F.col("EVTypeKey") == 1).alias("BEVCount"),
@@ -254,9 +271,9 @@ def utility_share_by_county(wh) -> DataFrame:
 def range_rollup_make_model(wh) -> DataFrame:
     """Registrations and average range per model, per make and overall, in one result."""
     agg = (
-        wh.joined(dimVehicle=["Make", "Model"])
+        _full_detail(wh.joined(dimVehicle=["Make", "Model"]), "Make", "Model")
         .rollup("Make", "Model")
-        .agg(*_counts(), F.grouping_id().alias("_gid"))
+        .agg(*_subtotals(), F.grouping_id().alias("_gid"))
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
     return agg.select(level.alias("Level"), "Make", "Model", "Registrations", "AvgElectricRange")
@@ -265,8 +282,9 @@ def range_rollup_make_model(wh) -> DataFrame:
 def type_era_state_cube(wh) -> DataFrame:
     """Registrations for all subsets of (type code, era, state label), with a grouping id."""
     rows = wh.joined(dimEVType=["EVTypeCode"], dimDate=["EVEra"], dimLocation=["StateLabel"])
-    agg = rows.cube("EVTypeCode", "EVEra", "StateLabel").agg(
-        F.grouping_id().cast("int").alias("GroupingId"), F.count(F.lit(1)).alias("Registrations")
+    columns = ["EVTypeCode", "EVEra", "StateLabel"]
+    agg = rows.groupBy(*columns).count().cube(*columns).agg(
+        F.grouping_id().cast("int").alias("GroupingId"), F.sum("count").alias("Registrations")
     )
     return agg.select("GroupingId", "EVTypeCode", "EVEra", "StateLabel", "Registrations")
 
@@ -317,7 +335,8 @@ def make_model_rollup_by_year(wh) -> DataFrame:
     the overall total; left-out columns are null.
     """
     rows = wh.joined(dimVehicle=["Make", "Model"], dimDate=["ModelYear"])
-    agg = rows.rollup("Make", "Model", "ModelYear").agg(*_counts(), F.grouping_id().alias("_gid"))
+    columns = ["Make", "Model", "ModelYear"]
+    agg = _full_detail(rows, *columns).rollup(*columns).agg(*_subtotals(), F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
     return agg.select(
         level.cast("int").alias("Level"), "Make", "Model", "ModelYear", "Registrations", "AvgElectricRange"

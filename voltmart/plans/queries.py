@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmart.functions.text import trim_spaces
-from voltmart.operators import changes, geo, learning, providers, quality, reports, reshape, sketches
+from voltmart.operators import associations, changes, geo, learning, providers, quality, reports, reshape, sketches
 from voltmart.operators.cleaning import (
     clean_rows,
     keep_condition,
@@ -26,8 +26,9 @@ from voltmart.operators.cleaning import (
     staged_registrations,
     staging_rows,
 )
+from voltmart.operators.star import join_dimension
 from voltmart.plans import refresh
-from voltmart.plans.warehouse import table_row_counts, warehouse_for
+from voltmart.plans.warehouse import table_row_counts, warehouse_for, warehouse_of_clean_rows
 from voltmart.schemas import (
     CLEAN_COLUMNS,
     CLEAN_WIDTHS,
@@ -40,11 +41,15 @@ from voltmart.session import output_dir
 from voltmart.sources import csv_files, delivered_csv, report_csv
 from voltmart.sources.store import replace_table
 from voltmart.sources.tables import (
+    SOURCE_FILE,
+    SOURCE_ROW,
     input_signature,
     read_changes,
+    read_csv_contents,
     read_csv_lines,
     read_registrations,
     read_utility_aliases,
+    with_source_position,
 )
 from voltmart.streaming import change_feed, csv_deliveries
 
@@ -178,6 +183,7 @@ type_era_state_cube = _report(reports.type_era_state_cube)
 out_of_state_registrations = _report(reports.out_of_state_registrations)
 range_percentiles_by_type_year = _report(reports.range_percentiles_by_type_year)
 make_model_rollup_by_year = _report(reports.make_model_rollup_by_year)
+range_and_type_associations = _report(associations.range_and_type_associations)
 
 
 def era_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,6 +449,41 @@ def current_fleet_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.fleet_by_county(current)
 
 
+def county_fleet_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of every county at each month's end of the change feed, with arrivals and departures."""
+    return changes.fleet_by_month(read_registrations(spark, data_dir), _changes(spark, data_dir))
+
+
+def warehouse_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse of its own from whole delivered CSV files; every registration with its labels.
+
+    Each step works on what the one before stored: parsed records (malformed
+    ones are kept aside with file and text), the load-ready CSV, the staging
+    table loaded from it, and the clean, dimension and fact tables.
+    """
+    folder = output_dir(spark, "csv_warehouse", data_dir)
+    records = delivered_csv.classify_lines(delivered_csv.split_records(read_csv_contents(spark, data_dir)))
+    records = replace_table(records.select("file_name", "line_number", "line", "fields", "kind"), posixpath.join(folder, "records"), ["kind"])
+    replace_table(delivered_csv.quarantined_lines(records), posixpath.join(folder, "quarantine"))
+    prepared = delivered_csv.prepared_records(records)
+    warn_commas(quality.delimiter_audit(prepared, DELIMITER_AUDIT_COLUMNS))
+    load_ready = posixpath.join(folder, "load_ready")
+    csv_files.write_prepared_csv(prepared, load_ready, quote_all=True)
+    staging = replace_table(staging_rows(csv_files.load_staging_csv(spark, load_ready, quoted=True)), posixpath.join(folder, "staging"))
+
+    position = (SOURCE_FILE, SOURCE_ROW)
+    wh = warehouse_of_clean_rows(spark, clean_rows(with_source_position(staging), keep=position), posixpath.join(folder, "warehouse"))
+    rows = wh.joined(
+        dimVehicle=["Make", "Model"], dimLocation=["City", "County", "State", "PostalCode", "StateLabel"],
+        dimEVType=["EVTypeCode"], dimUtility=["UtilityLabel"], dimDate=["ModelYear", "EVEra"],
+    )
+    eligibility = wh.tables["dimCAFV"].select("CAFVKey", "CAFVShortLabel")
+    return join_dimension(rows, eligibility, ["CAFVKey"], wh.rows["dimCAFV"], how="left").select(
+        "DOLVehicleID", "Make", "Model", "City", "County", "State", "PostalCode", "StateLabel", "EVTypeCode", "CAFVShortLabel",
+        "UtilityLabel", "ModelYear", "EVEra", "ElectricRange", "BaseMSRP", "LegislativeDistrict",
+    )
+
+
 def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct VINs per make among clean rows (HyperLogLog++)."""
     return sketches.approx_distinct(warehouse_for(spark, data_dir).clean, ["Make"], "VIN", "ApproxDistinctVins")

@@ -2,8 +2,7 @@
 
 Order of work, each step reading the stored output of the one before:
 
-1. clean rows with their source position, stored once; then numbered in
-   source order (``CleanID``) and written as ``EVClean``;
+1. clean rows, numbered in source order (``CleanID``) and written as ``EVClean``;
 2. four derived dimensions from the stored clean table, plus two seeded ones;
 3. the fact table, looking dimensions up with size-checked broadcast joins.
 
@@ -78,7 +77,12 @@ def clean_registrations(raw_with_position: DataFrame) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, raw_with_position: DataFrame, root: str) -> Warehouse:
-    """Build and store the clean table, six dimensions and the fact under ``root``."""
+    """Build and store the clean table, six dimensions and the fact of raw records under ``root``."""
+    return warehouse_of_clean_rows(spark, kept_rows(raw_with_position), root)
+
+
+def warehouse_of_clean_rows(spark: SparkSession, kept: DataFrame, root: str) -> Warehouse:
+    """Number clean rows by their source position, and store them, six dimensions and the fact under ``root``."""
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
 
@@ -87,10 +91,6 @@ def build_warehouse(spark: SparkSession, raw_with_position: DataFrame, root: str
         rows[name] = tables[name].count()
         return tables[name]
 
-    # The raw records are read once: kept rows are stored with their source
-    # position, and numbering (which reads positions again to size its
-    # blocks) works from that stored copy.
-    kept = replace_table(kept_rows(raw_with_position), posixpath.join(root, "_kept_rows"))
     clean = store("EVClean", key_by_position(kept, "CleanID", SOURCE_FILE, SOURCE_ROW).select(*CLEAN_COLUMNS))
     # The six dimensions are independent: their jobs are submitted together
     # and share the cluster; the fact waits for all of them.

@@ -56,6 +56,8 @@ RAW_CSV_LINE = T.StructType(
     ]
 )
 
+CSV_FILE = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("content", T.StringType())])
+
 UTILITY_ALIAS = T.StructType(
     [
         T.StructField("utility_name", T.StringType()),

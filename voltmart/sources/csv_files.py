@@ -62,11 +62,12 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
-def write_prepared_csv(prepared: DataFrame, path: str) -> None:
-    """Write load-ready records with a header; quote only where needed, '' written empty."""
+def write_prepared_csv(prepared: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Write load-ready records with a header; quote only where needed unless told otherwise, '' written empty."""
     writer = (
         prepared.select(*PREPARED_COLUMNS)
         .write.option("header", True)
+        .option("quoteAll", quote_all)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
@@ -77,11 +78,16 @@ def write_prepared_csv(prepared: DataFrame, path: str) -> None:
     write_version(prepared.sparkSession, path, writer.csv)
 
 
-def load_staging_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A load-ready file as the typed staging table: by position, no quotes, empty is null."""
+def load_staging_csv(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """A load-ready file as the typed staging table: by position, empty is null.
+
+    With ``quoted``, quoted fields are understood, which may hold commas, quotes
+    and line breaks; otherwise a quote is a character like any other.
+    """
+    reader = spark.read.option("multiLine", True).option("escape", '"') if quoted else spark.read
     return (
-        spark.read.option("header", True)
-        .option("quote", "\u0000")
+        reader.option("header", True)
+        .option("quote", '"' if quoted else "\u0000")
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

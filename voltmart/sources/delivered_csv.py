@@ -1,4 +1,4 @@
-"""Parsing delivered registration CSV files held as one row per text line.
+"""Parsing delivered registration CSV files held as one row per text line or per file.
 
 The parser is a pure projection of each line (no state, no shuffle), so the
 same code serves the batch job and the stream, and a file's lines may be
@@ -40,6 +40,26 @@ FIELDS_SCHEMA = ", ".join(f"c{i} string" for i in range(FIELD_COUNT))
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
 
 
+# Stands for a line feed inside quotes while a file is split; the mark itself is doubled up with a letter.
+_MARK, _MARK_ITSELF, _QUOTED_LINE_FEED = "\x01", "\x01a", "\x01b"
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """Records of whole files (file_name, content) as rows like those of text lines, numbered from 1.
+
+    A record ends at a line feed outside double quotes or at the end of the
+    file. Between quotes, every second piece of the text is quoted: its line
+    feeds are hidden before the file is cut at the others, then put back.
+    """
+    pieces = F.split(F.replace(F.col("content"), F.lit(_MARK), F.lit(_MARK_ITSELF)), '"', -1)
+    hidden = F.transform(
+        pieces, lambda piece, i: F.when(i % 2 == 1, F.replace(piece, F.lit("\n"), F.lit(_QUOTED_LINE_FEED))).otherwise(piece)
+    )
+    records = files.select("file_name", F.posexplode(F.split(F.array_join(hidden, '"'), "\n", -1)).alias("at", "record"))
+    shown = F.replace(F.replace("record", F.lit(_QUOTED_LINE_FEED), F.lit("\n")), F.lit(_MARK_ITSELF), F.lit(_MARK))
+    return records.select("file_name", (F.col("at") + 1).cast("long").alias("line_number"), shown.alias("line"))
+
+
 def _field(name: str) -> Column:
     """The field of a prepared column, null when it holds a missing-value token."""
     v = F.col("fields")[f"c{PREPARED_POSITION[name]}"]

@@ -35,6 +35,14 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def finished_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and current version of every table in ``folder`` that has a finished one."""
+    fs, hpath, _ = _fs_and_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    versions = {name: current_version(spark, posixpath.join(folder, name)) for name in names}
+    return {name: version for name, version in versions.items() if version}
+
+
 def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new version of the table at ``path``; returns the version's folder."""
     folder = posixpath.join(path, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")

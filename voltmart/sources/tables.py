@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.schemas import RAW_CSV_LINE, RAW_REGISTRATION, REGISTRATION_CHANGE, UTILITY_ALIAS
+from voltmart.schemas import CSV_FILE, RAW_CSV_LINE, RAW_REGISTRATION, REGISTRATION_CHANGE, UTILITY_ALIAS
 
 SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
@@ -24,13 +24,14 @@ def read_registrations(spark: SparkSession, data_dir: str, with_position: bool =
     position, which give a stable order for numbering rows across reruns.
     """
     df = spark.read.schema(RAW_REGISTRATION).parquet(table_path(data_dir, "ev_registrations"))
-    if with_position:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-            F.col("_metadata.row_index").alias(SOURCE_ROW),
-        )
-    return df
+    return with_source_position(df) if with_position else df
+
+
+def with_source_position(stored: DataFrame) -> DataFrame:
+    """Add the file and row position that each row of a Parquet table was read from."""
+    return stored.select(
+        "*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW)
+    )
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,11 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_CSV_LINE).parquet(table_path(data_dir, "raw_csv_lines"))
 
 
+def read_csv_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV files, each held whole in one row."""
+    return spark.read.schema(CSV_FILE).parquet(table_path(data_dir, "csv_files"))
+
+
 def read_utility_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short display names of utilities."""
     return spark.read.schema(UTILITY_ALIAS).parquet(table_path(data_dir, "utility_aliases"))

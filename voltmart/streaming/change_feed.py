@@ -1,59 +1,39 @@
 """Streaming jobs over the registration change feed.
 
-Both read the feed table as a stream of files, checkpoint their progress and
-state in the shared folder, and append to file sinks, which commit output
-and offsets together: a restart resumes from the last committed batch,
-emitting nothing twice and losing nothing.
-
-* :func:`run_dedup` keeps one row per ``change_id``. A replay is an exact copy
-  that can arrive any time later, so the seen ids are kept as state keyed by
-  ``change_id`` (spread over the state-store partitions, RocksDB-backed when
-  configured) and never expire.
+Both read the feed table as a stream of files and checkpoint their progress
+and state in the shared folder: a restart resumes from the last committed
+batch, emitting nothing twice and losing nothing. A replay is an exact copy of
+a change that can arrive any time later, so the seen ids are kept as state
+keyed by ``change_id`` (spread over the state-store partitions, RocksDB-backed
+when configured) and never expire.
+
+* :func:`run_dedup` keeps one row per ``change_id``.
 * :func:`run_hourly_counts` counts changes per UTC hour of effect and kind.
-  Arrival time (``received_at``) drives the watermark. A window's on-time
-  count is emitted once the arrival clock passes its end plus the 24-hour
-  allowance, and its state is then dropped; a change arriving after that is
-  late and is emitted at once as a late count for its window. The result
-  table sums the emitted counts per window.
+  Every micro-batch is counted by a plain aggregation and added to the windows
+  still open. A window is emitted, and leaves the open ones, once the arrival
+  clock (the latest ``received_at`` seen) passes its end plus the 24-hour
+  allowance. A change for a window that has been emitted is emitted at once as
+  a further count, so no change is lost however late or disordered it arrives.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from voltmart.operators.changes import MICROS_PER_HOUR, distinct_changes, hour_index
 from voltmart.schemas import REGISTRATION_CHANGE
 from voltmart.session import output_dir
-from voltmart.sources.tables import read_changes, stream_table
+from voltmart.sources.store import current_version, delete_folder, finished_tables, replace_table, write_version
+from voltmart.sources.tables import stream_table
 
-# Lateness allowance after a window's end, and the arrival disorder tolerated.
+# Lateness allowance after a window's end.
 ALLOWANCE_HOURS = 24
-ARRIVAL_DISORDER = "24 hours"
-
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.LongType()),
-        T.StructField("change_kind", T.StringType()),
-        T.StructField("on_time_changes", T.LongType()),
-        T.StructField("late_changes", T.LongType()),
-    ]
-)
-# Per UTC day of effect: the open hour windows of that day and their counts.
-COUNTS_STATE = T.StructType(
-    [
-        T.StructField("hours", T.ArrayType(T.LongType())),
-        T.StructField("kinds", T.ArrayType(T.StringType())),
-        T.StructField("on_time", T.ArrayType(T.LongType())),
-        T.StructField("late", T.ArrayType(T.LongType())),
-    ]
-)
+
+COUNTS_SCHEMA = "hour long, change_kind string, on_time_changes long, late_changes long"
 
 
 def _sink(root: str, name: str) -> tuple[str, str]:
@@ -76,138 +56,98 @@ def run_dedup(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def window_counter(allowance_hours: int = ALLOWANCE_HOURS):
-    """The per-day state function, as a closure so workers need only pandas.
+def _close_us() -> Column:
+    """When a window's allowance has passed, in microseconds since the epoch."""
+    return (F.col("hour") + 1 + ALLOWANCE_HOURS) * F.lit(MICROS_PER_HOUR)
 
-    State is keyed by the UTC day of effect and holds that day's open hour
-    windows with their (on-time, late) counts, so one call serves up to 24
-    windows of each kind. A window closes when the arrival clock (the
-    watermark on ``received_at``) passes its end plus the allowance: its
-    counts are then emitted and dropped from state. The timeout is set to the
-    earliest close among the windows still open; changes for a window that
-    has already closed are emitted at once.
-    """
-    ms_per_hour = 3_600_000
-
-    def close_ms(hour: int) -> int:
-        return (hour + 1 + allowance_hours) * ms_per_hour
-
-    def count_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        counts: dict[tuple[int, str], list[int]] = {}
-        if state.exists:
-            hours, kinds, on_time, late = state.get
-            for h, k, o, l in zip(hours, kinds, on_time, late):
-                counts[(int(h), k)] = [int(o), int(l)]
-        if not state.hasTimedOut:
-            for pdf in batches:
-                close = (pdf["hour"] + 1 + allowance_hours) * ms_per_hour
-                pdf = pdf.assign(on_time=(pdf["received_us"] // 1000 <= close).astype("int64"))
-                pdf = pdf.assign(late=1 - pdf["on_time"])
-                for (h, k), g in pdf.groupby(["hour", "change_kind"]):
-                    c = counts.setdefault((int(h), k), [0, 0])
-                    c[0] += int(g["on_time"].sum())
-                    c[1] += int(g["late"].sum())
-        watermark = state.getCurrentWatermarkMs()
-        closed = {hk: c for hk, c in counts.items() if close_ms(hk[0]) <= watermark}
-        still_open = {hk: c for hk, c in counts.items() if close_ms(hk[0]) > watermark}
-        if still_open:
-            items = sorted(still_open.items())
-            state.update(
-                (
-                    [h for (h, _), _ in items],
-                    [k for (_, k), _ in items],
-                    [c[0] for _, c in items],
-                    [c[1] for _, c in items],
-                )
-            )
-            state.setTimeoutTimestamp(min(close_ms(h) for (h, _) in still_open))
-        elif state.exists:
-            state.remove()
-        if closed:
-            yield pd.DataFrame(
-                {
-                    "hour": [h for (h, _) in closed],
-                    "change_kind": [k for (_, k) in closed],
-                    "on_time_changes": [c[0] for c in closed.values()],
-                    "late_changes": [c[1] for c in closed.values()],
-                }
-            )
-
-    return count_day
-
-
-def hourly_partials(feed: DataFrame) -> DataFrame:
-    """The streaming plan: deduplicate, then count per (hour, kind), grouped by day, with event-time timeouts."""
-    keyed = (
-        feed.withWatermark("received_at", ARRIVAL_DISORDER)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .select(
-            F.floor(hour_index(F.col("effective_at")) / 24).cast("long").alias("day"),
-            hour_index(F.col("effective_at")).alias("hour"),
-            "change_kind",
-            "received_at",
-            F.unix_micros("received_at").alias("received_us"),
-        )
-    )
-    return keyed.groupBy("day").applyInPandasWithState(
-        window_counter(), COUNTS_SCHEMA, COUNTS_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+def _added_up(counts: DataFrame, *more: Column) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("on_time_changes", "late_changes")]
+    return counts.groupBy("hour", "change_kind").agg(*sums, *more)
 
 
-def _window_columns(df: DataFrame) -> DataFrame:
-    start = F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR))
-    end = F.timestamp_micros((F.col("hour") + 1) * F.lit(MICROS_PER_HOUR))
-    return df.select(
-        start.alias("window_start"),
-        end.alias("window_end"),
-        "change_kind",
-        F.col("on_time_changes").cast("long").alias("on_time_changes"),
-        F.col("late_changes").cast("long").alias("late_changes"),
+def batch_counts(changes: DataFrame) -> DataFrame:
+    """Counts per (hour, kind) of some changes, and the latest arrival among them."""
+    arrived = F.unix_micros("received_at")
+    rows = changes.select(hour_index(F.col("effective_at")).alias("hour"), "change_kind", arrived.alias("arrived_us"))
+    on_time = F.col("arrived_us") <= _close_us()
+    return rows.groupBy("hour", "change_kind").agg(
+        F.count_if(on_time).alias("on_time_changes"),
+        F.count_if(~on_time).alias("late_changes"),
+        F.max("arrived_us").alias("latest_us"),
     )
 
 
-def open_windows(changes: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Counts of windows nothing has been emitted for yet: those still held in state.
+def _clock(windows: DataFrame) -> Column:
+    """The arrival clock: the latest arrival that the windows know of."""
+    return F.lit(windows.agg(F.max("latest_us")).first()[0]).cast("long")
 
-    A window emits once the arrival clock passes its allowance, and every
-    later change for it is emitted on arrival, so a window with no emitted row
-    has all its changes in state.
-    """
-    keys = hour_index(F.col("effective_at")).alias("hour")
-    close_us = (hour_index(F.col("effective_at")) + 1 + ALLOWANCE_HOURS) * F.lit(MICROS_PER_HOUR)
-    on_time = F.unix_micros("received_at") <= close_us
-    counts = changes.groupBy(keys, "change_kind").agg(
-        F.count_if(on_time).cast("long").alias("on_time_changes"),
-        F.count_if(~on_time).cast("long").alias("late_changes"),
-    )
-    return counts.join(emitted.select("hour", "change_kind").distinct(), ["hour", "change_kind"], "left_anti")
+
+def _has_closed(clock: Column) -> Column:
+    return F.coalesce(_close_us() <= clock, F.lit(True))
 
 
-def run_hourly_counts(spark: SparkSession, feed: DataFrame, feed_table: DataFrame, root: str) -> DataFrame:
-    """Run the hourly count stream into ``root`` and return the per-window result.
+def start_hourly_counts(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Start the hourly counts of a streaming feed.
 
-    Emitted windows come from the sink. Windows still open when the input
-    ends (their allowance not yet passed) are added from ``feed_table``, the
-    same feed read as a table, so the result covers the whole feed however
-    the batches fell.
+    ``root/windows/<batch>`` holds the windows that were open during a
+    micro-batch, ``root/emitted/<batch>`` the counts that it emitted. A batch
+    that is repeated after a failure starts from the same open windows and
+    replaces what it wrote, so each change counts once.
     """
-    path, ckpt = _sink(root, "hourly_counts")
-    q = (
-        hourly_partials(feed)
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", ckpt)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    written: dict[int, str] = {}
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        windows, clock = batch_counts(batch), F.lit(None).cast("long")
+        if batch_id > 0:
+            before = spark.read.parquet(current_version(spark, posixpath.join(root, "windows", str(batch_id - 1))))
+            clock = _clock(before)
+            windows = windows.unionByName(before.where(~_has_closed(clock)))
+        # Every window carries the clock on, so it never runs back when batches arrive out of order.
+        windows = _added_up(windows, F.greatest(F.max("latest_us"), clock).alias("latest_us"))
+        written[batch_id] = write_version(spark, posixpath.join(root, "windows", str(batch_id)), windows.coalesce(1).write.parquet)
+        windows = spark.read.parquet(written[batch_id])
+        closed = windows.where(_has_closed(_clock(windows))).drop("latest_us")
+        if not closed.isEmpty():
+            replace_table(closed, posixpath.join(root, "emitted", str(batch_id)))
+        # The batch before may be needed if this one is repeated; the one before that is not.
+        if batch_id - 2 in written:
+            delete_folder(spark, written.pop(batch_id - 2))
+
+    writer = (
+        distinct_changes(feed)
+        .writeStream.foreachBatch(count)
+        .option("checkpointLocation", posixpath.join(root, "_checkpoints", "hourly_windows"))
     )
-    q.awaitTermination()
-    emitted = spark.read.schema(COUNTS_SCHEMA).parquet(path)
-    pending = open_windows(distinct_changes(feed_table), emitted)
-    totals = emitted.unionByName(pending).groupBy("hour", "change_kind").agg(
-        F.sum("on_time_changes").alias("on_time_changes"), F.sum("late_changes").alias("late_changes")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def emitted_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """Counts emitted so far (by batches before ``before``); a window with late changes has several rows."""
+    tables = finished_tables(spark, posixpath.join(root, "emitted"))
+    paths = [path for batch, path in tables.items() if before is None or int(batch) < before]
+    return spark.read.schema(COUNTS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], COUNTS_SCHEMA)
+
+
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per window over all changes streamed so far: emitted ones and those of open windows."""
+    batches = finished_tables(spark, posixpath.join(root, "windows"))
+    last = max(map(int, batches), default=0)
+    counts = emitted_counts(spark, root, before=last)
+    if batches:
+        counts = counts.unionByName(spark.read.parquet(batches[str(last)]).drop("latest_us"))
+    start, end = (F.timestamp_micros((F.col("hour") + n) * F.lit(MICROS_PER_HOUR)) for n in (0, 1))
+    return _added_up(counts).select(
+        start.alias("window_start"), end.alias("window_end"), "change_kind", "on_time_changes", "late_changes"
     )
-    return _window_columns(totals)
+
+
+def run_hourly_counts(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Count everything available in the feed and return the result per window."""
+    start_hourly_counts(feed, root).awaitTermination()
+    return hourly_counts(spark, root)
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +159,4 @@ def dedup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_hourly_counts(
-        spark,
-        _feed_stream(spark, data_dir),
-        read_changes(spark, data_dir),
-        output_dir(spark, "streams/hourly_counts", data_dir),
-    )
+    return run_hourly_counts(spark, _feed_stream(spark, data_dir), output_dir(spark, "streams/hourly_counts", data_dir))
