@@ -39,6 +39,6 @@ def test_held_out_texts_and_neutral_mentions():
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, ODD_TEXTS).withColumn("score", F.lit("kept"))
     labels = spark.createDataFrame([(0, 1, 0), (None, 1, 1), (5, 0, None)], "doc_id long, quality int, toxic int")
-    assert with_scores(docs, labels).where("_score between 0 and 1").count() == len(ODD_TEXTS)
+    assert with_scores(docs, labels).where("toxicity between 0 and 1").count() == len(ODD_TEXTS)
     kept = without_toxic(docs, labels.limit(0))
     assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS)

@@ -125,10 +125,11 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
         return once
     stay = decided.where("kept").join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     stay = stay.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(_compared_text(), 256) == F.col("_sha256"))
-    longest = Window.partitionBy("_id", "_sha256").orderBy(F.char_length("text").desc_nulls_last())
-    again = docs.join(stay, same).withColumn("_row", F.row_number().over(longest)).where("_row = 1")
-    return once.union(again.select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.char_length("text").alias("n"), F.sha2(_compared_text(), 256).alias("sha256"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("sha256") == F.col("_sha256"))
+    longest = Window.partitionBy("_id", "_sha256").orderBy(F.col("n").desc_nulls_last())
+    again = rows.join(stay, same).withColumn("place", F.row_number().over(longest)).where("place = 1")
+    return once.select(*docs.columns).union(again.select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,13 +67,11 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     source counts as one named by the empty string. Within a source, order is by
     a hash of doc_id. Existing columns of the three names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("slot", "place", "on_target")]
-    placed = _placed(docs, weights, block_docs)
-    return placed.select(*kept, F.col("_at").alias("slot"), F.col("_place").alias("place"), F.col("_on_target").alias("on_target"))
+    return _placed(docs.drop("slot", "place", "on_target"), weights, block_docs).select("row.*", "slot", "place", "on_target")
 
 
 def _placed(docs: DataFrame, weights: dict[str, float] | None, block_docs: int) -> DataFrame:
-    """All rows and columns of ``docs`` with _at (slot), _place and _on_target."""
+    """Each row of ``docs`` as a struct, row, with slot, place and on_target."""
     spark, source = docs.sparkSession, F.coalesce("source", F.lit(""))
     counts = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}  # one row for each source
     wanted = {s: (weights.get(s, 0.0) if weights else n**TEMPERATURE) for s, n in counts.items()}
@@ -86,31 +84,28 @@ def _placed(docs: DataFrame, weights: dict[str, float] | None, block_docs: int)
     ends = [n // block_docs // shares[s] * len(order) + slot_of[s, n // block_docs % shares[s]] for s, n in counts.items()]
 
     buckets = max(1, sum(counts.values()) // BUCKET_DOCS)
-    keyed = docs.withColumns(
-        {"_source": source, "_hash": F.xxhash64("doc_id"), "_bucket": F.pmod(F.xxhash64("doc_id"), F.lit(buckets))}
-    )
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = keyed.groupBy("_source", "_bucket").count()
-    sizes = sizes.select("_source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("_source", "_bucket").orderBy("_hash", "doc_id", F.xxhash64("text"))
-    numbered = keyed.withColumn("_in", F.row_number().over(inside) - 1).join(sizes, ["_source", "_bucket"])
-    numbered = numbered.withColumn("_n", F.col("_before") + F.col("_in"))
-    block = F.floor(F.col("_n") / block_docs)
-    period = spark.createDataFrame(table, "_source string, _i long, _slot long, _share long")
-    share = F.broadcast(period.select("_source", "_share").distinct())  # a row for each source
-    placed = numbered.join(share, "_source").withColumn("_i", block % F.col("_share")).join(
-        F.broadcast(period.drop("_share")), ["_source", "_i"]  # a row for each slot of a period
-    )
-    slot = F.floor(block / F.col("_share")) * F.lit(len(order)) + F.col("_slot")
-    return placed.withColumns(
-        {"_at": slot, "_place": (F.col("_n") % block_docs).cast("int"), "_on_target": slot < min(ends, default=0)}
+    keys = {"source": source, "hash": F.xxhash64("doc_id"), "bucket": F.pmod(F.xxhash64("doc_id"), F.lit(buckets)), "text_hash": F.xxhash64("text")}
+    keyed = docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy("source", "bucket").count()
+    sizes = sizes.select("source", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("source", "bucket").orderBy("hash", "row.doc_id", "text_hash")
+    numbered = keyed.withColumn("inside", F.row_number().over(inside) - 1).join(sizes, ["source", "bucket"])
+    numbered = numbered.withColumn("n", F.col("before") + F.col("inside"))
+    block = F.floor(F.col("n") / block_docs)
+    period = spark.createDataFrame(table, "source string, i long, start long, share long")
+    share = F.broadcast(period.select("source", "share").distinct())  # a row for each source
+    placed = numbered.join(share, "source").withColumn("i", block % F.col("share")).join(
+        F.broadcast(period.drop("share")), ["source", "i"]  # a row for each slot of a period
     )
+    slot = F.floor(block / F.col("share")) * F.lit(len(order)) + F.col("start")
+    return placed.select("row", slot.alias("slot"), (F.col("n") % block_docs).cast("int").alias("place"), (slot < min(ends, default=0)).alias("on_target"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All documents with their columns, laid out over files and rows in the order of the mixture."""
     placed = _placed(docs, weights, BLOCK_DOCS)
-    return placed.repartitionByRange("_at", "_place").sortWithinPartitions("_at", "_place").select(*docs.columns)
+    return placed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

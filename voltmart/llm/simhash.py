@@ -196,10 +196,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents that stay, all columns: of each group the one with the smallest doc_id.
 
-    Rows without a doc_id cannot be told apart and stay.
+    Rows without a doc_id cannot be told apart and stay. Rows that share a doc_id
+    stay together if any of them is the first of its group, so no text is lost.
     """
     groups = near_duplicates(docs, words, max_bits)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    covered = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("covered"))
+    return docs.join(covered.where("covered").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

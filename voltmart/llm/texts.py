@@ -24,6 +24,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose texts total about SLAB_BYTES; a longer text stands alone."""
     for batch in batches:

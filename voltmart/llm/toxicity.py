@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.llm.texts import code_points, id_and_text, ragged, read_table, slabs
+from voltmart.llm.texts import code_points, id_and_text, read_table, slabs, unused_name
 
 #: Labelled texts that the model learns from, for each label.
 SAMPLE_DOCS = 5_000
@@ -211,22 +211,27 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     return ToxicityModel(weights, bias)
 
 
-def _score(shared, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(shared, name: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         scores = shared.value.scores(["" if t is None else t for t in slab.column("text").to_pylist()])
-        yield pa.RecordBatch.from_arrays([*slab.columns, pa.array(scores)], names=[*slab.schema.names, "_score"])
+        yield pa.RecordBatch.from_arrays([*slab.columns, pa.array(scores)], names=[*slab.schema.names, name])
 
 
-def with_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs`` and the toxicity of the whole text in ``_score``; null counts as empty."""
+def with_scores(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
+    """All rows and columns of ``docs`` and the toxicity of the whole text in column ``name``.
+
+    A null text counts as empty. An existing column of that name is replaced.
+    """
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
-    schema = docs.select("*", F.lit(0.0).alias("_score")).schema
-    return docs.mapInArrow(partial(_score, shared), schema)
+    schema = docs.select("*", F.lit(0.0).alias(name)).schema
+    return docs.mapInArrow(partial(_score, shared, name), schema)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below TOXIC_SCORE, all columns."""
-    return with_scores(docs, labels).where(F.col("_score") < TOXIC_SCORE).drop("_score")
+    score = unused_name(docs, "toxicity")
+    return with_scores(docs, labels, score).where(F.col(score) < TOXIC_SCORE).drop(score)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,5 +239,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = with_scores(docs, read_table(spark, data_dir, "labels"))
     return scored.select(
-        "doc_id", held_out(3, 1).alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= TOXIC_SCORE).cast("int").alias("predicted")
+        "doc_id", held_out(3, 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted")
     )

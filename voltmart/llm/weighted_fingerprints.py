@@ -95,12 +95,13 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     columns stay. An existing column with a new column's name is replaced.
     """
     rest = [c for c in docs.columns if c not in columns and c not in columns.values()]
-    sent = docs.select(*rest, *[F.coalesce(c, F.lit("")).alias(f"_text{k}") for k, c in enumerate(columns)])
-    schema = sent.select(*rest, *[F.lit("").alias(name) for name in columns.values()]).schema
+    schema = docs.select(*rest, *[F.lit("").alias(name) for name in columns.values()]).schema
+    # Columns go by number on the way, so that no name can clash.
+    sent = docs.select(*rest, *[F.coalesce(c, F.lit("")) for c in columns]).toDF(*map(str, range(len(schema))))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "_text0"):
-            texts = [slab.column(f"_text{k}").to_pylist() for k in range(len(columns))]
+        for slab in slabs(batches, str(len(rest))):
+            texts = [c.to_pylist() for c in slab.columns[len(rest) :]]
             prints = {t: signature(t).astype(">u2").tobytes().hex() for t in set().union(*texts)}
             found = [pa.array([prints[t] for t in column], pa.string()) for column in texts]
             yield pa.RecordBatch.from_arrays([*slab.columns[: len(rest)], *found], names=schema.names)
