@@ -189,7 +189,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     place = (F.xxhash64("doc_id", F.lit("sample")) / 2.0**64) + 0.5
     part = {t: min(1.0, sample_docs / n) for t, n in counts.items()}
     chosen = known.where(place < F.when(F.col("toxic") == 1, part.get(1, 0.0)).otherwise(part.get(0, 0.0)))
-    sample = id_and_text(docs).join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    # About 2 * sample_docs ids at most: sent to the texts, so that these are read in place.
+    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [b for b in batches if b.num_rows]
