@@ -1,10 +1,16 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a bag of word shingles, each weighted by how often it occurs. For each
-of SAMPLES draws, every shingle gets gamma-distributed variates that depend on
-its hash and the draw alone, and the shingle with the least resulting value is
-the sample. Two texts draw the same sample with a probability equal to their
-generalised Jaccard similarity: shared weight over combined weight.
+of SAMPLES draws, every shingle gets random variates that depend on its hash and
+the draw alone, and the shingle with the least resulting value is the sample.
+Two texts draw the same sample with a probability equal to their generalised
+Jaccard similarity: shared weight over combined weight.
+
+The method asks for r and c from gamma(2, 1) and a uniform beta. Three
+exponential variates e1, e2, e3 give all of them: c = e1 + e2,
+r = log(c / e1) + e3 and beta = e3 / r. The value of a shingle that occurs once
+is then e1 itself, which grows with the hash, so such shingles are compared by
+their hashes.
 """
 
 from __future__ import annotations
@@ -20,28 +26,34 @@ from voltmart.llm.texts import code_points, slabs
 
 SHINGLE_WORDS = 5
 SAMPLES = 64
-#: Variates are read from a table of this many independent draws, picked by hash; ties go to the smaller hash.
-VARIATES = 1 << 16
 #: Shingles that are sampled at once.
 BLOCK = 1 << 13
 
 _random = np.random.default_rng(20_240_229)
-_R = _random.gamma(2, 1, VARIATES)
-_LOG_C = np.log(_random.gamma(2, 1, VARIATES))
-_BETA = _random.random(VARIATES)
 _DRAWS = (_random.integers(0, 1 << 63, (SAMPLES, 1), np.uint64) << np.uint64(1)) | np.uint64(1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _ordered(values: np.ndarray) -> np.ndarray:
-    """Unsigned integers in the order of the values, in the upper half of the word."""
-    bits = values.astype(np.float32).view(np.uint32)
-    return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64) << np.uint64(32)
+#: The part of a hash that names the sample; the part above it is compared first.
+_NAME = np.uint64((1 << 24) - 1)
 
 
-#: For a shingle that occurs once.
-_ONCE = _ordered(_LOG_C + _R * _BETA - _R)
+def _exponential(x: np.ndarray) -> np.ndarray:
+    """An exponential variate that grows with the hash."""
+    return -np.log1p(-((x >> np.uint64(12)) + 0.5) / 2.0**52)
+
+
+def _repeated(x: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """What shingles with the hashes ``x`` are compared by when they occur ``times`` times."""
+    y = (x ^ (x >> np.uint64(32))) * _MIX
+    z = (y ^ (y >> np.uint64(29))) * np.uint64(_BASE)
+    e1, e2, e3 = _exponential(x), _exponential(y ^ (y >> np.uint64(32))), _exponential(z ^ (z >> np.uint64(32)))
+    r = np.log1p(e2 / e1) + e3
+    level = np.floor((np.log(times) + e3) / r)
+    value = (-np.expm1(-e1 * np.exp(-r * level)) * 2.0**40).astype(np.uint64) << np.uint64(24)
+    # A sample is a shingle together with the level of its weight.
+    return np.where(level > 0, value | (x + level.astype(np.uint64) * _MIX) & _NAME, x)
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -71,20 +83,13 @@ def signature(text: str) -> np.ndarray:
     if not len(term):
         return np.zeros(SAMPLES, np.uint16)
     least = np.full(SAMPLES, ~np.uint64(0))
-    low = np.uint64(0xFFFFFFFF)
     once, more, often = term[times == 1], term[times > 1], times[times > 1]
     for a in range(0, len(once), BLOCK):
-        x = once[None, a : a + BLOCK] * _DRAWS
-        np.minimum(least, (_ONCE[x >> np.uint64(48)] | (x >> np.uint64(16)) & low).min(axis=1), out=least)
+        np.minimum(least, (once[None, a : a + BLOCK] * _DRAWS).min(axis=1), out=least)
     for a in range(0, len(more), BLOCK):
-        x = more[None, a : a + BLOCK] * _DRAWS
-        at = x >> np.uint64(48)
-        level = np.floor(np.log(often[a : a + BLOCK]) / _R[at] + _BETA[at])
-        value = _LOG_C[at] - _R[at] * (level - _BETA[at]) - _R[at]
-        # A sample is a shingle together with the level of its weight.
-        sample = ((x >> np.uint64(16)) + level.astype(np.int64).astype(np.uint64) * _MIX) & low
-        np.minimum(least, (_ordered(value) | sample).min(axis=1), out=least)
-    return (((least & low) * _MIX) >> np.uint64(48)).astype(np.uint16)
+        found = _repeated(more[None, a : a + BLOCK] * _DRAWS, often[a : a + BLOCK])
+        np.minimum(least, found.min(axis=1), out=least)
+    return (((least & _NAME) * _MIX) >> np.uint64(48)).astype(np.uint16)
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
