@@ -1,17 +1,33 @@
 from collections import Counter
+from itertools import islice
 
+import pytest
 from pyspark.sql import functions as F
 
-from voltmart.llm.mixing import in_mixed_order, period_schedule, scheduled, whole_shares
+from voltmart.llm.mixing import block_slots, in_mixed_order, scheduled
 
 
-def test_every_source_stays_within_one_block_of_its_share():
-    shares = whole_shares({"a": 5.0, "b": 2.5, "c": 1.0, "d": 0.01}, 1_000)
-    order, seen = period_schedule(shares), Counter()
-    assert sum(shares.values()) == 1_000 and Counter(order) == shares
-    for slot, source in enumerate(order, start=1):
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 2.5, "c": 1.0, "d": 0.01},
+    {"half": 0.5} | {f"s{k}": 0.5 / 19 for k in range(19)},
+    {f"s{k}": (k + 1) ** 0.5 for k in range(150)},
+])
+def test_every_source_stays_within_one_block_of_its_target(weights):
+    total, seen = sum(weights.values()), Counter()
+    order = block_slots(weights, dict.fromkeys(weights, 10**9), set())
+    for slot, (source, at, on_target) in enumerate(islice(order, 50_000)):
         seen[source] += 1
-        assert all(abs(seen[s] - slot * share / 1_000) < 1 for s, share in shares.items())
+        assert at == slot and on_target
+        if slot < 2_000 or slot % 500 == 0:
+            assert all(abs(seen[s] - (slot + 1) * w / total) < 1 + 1e-6 for s, w in weights.items())
+
+
+def test_short_and_unweighted_sources_lose_no_block():
+    found = list(block_slots({"a": 3.0, "b": 1.0}, {"a": 3, "b": 50, "c": 2, "d": 0}, {"b", "d"}))
+    assert Counter(s for s, _, _ in found) == {"a": 3, "b": 51, "c": 2, "d": 1}
+    slots = [slot for _, slot, _ in found]
+    assert slots == sorted(set(slots)) and {s for s, _, _ in found[-3:]} == {"c", "d"}
+    assert [kept for _, _, kept in found] == sorted((kept for _, _, kept in found), reverse=True)
 
 
 def test_documents_follow_the_weights_and_all_stay(spark):

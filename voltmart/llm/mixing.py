@@ -4,57 +4,65 @@ Documents of a source are dealt into blocks. Time runs in slots, one block
 each. With target weight w, block i of a source may run from slot i / w on and
 is due before slot (i + 1) / w; the released block with the earliest deadline
 runs next. Every source then stays within one block of its target share at any
-time. Weights are whole numbers of slots in a period, so the schedule repeats:
-one period is worked out once, and each document finds its slot by arithmetic
-and a small lookup.
+time. Times follow from the exact weights over the whole run, so no rounding
+adds up. One task walks through the blocks, not the documents, and hands out
+their slots in chunks; each document looks up the slot of its block.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltmart.llm.texts import read_table
 
 BLOCK_DOCS = 16
-PERIOD_SLOTS = 1_000
+#: Blocks of a source whose slots are handed out in one row.
+CHUNK_BLOCKS = 1_024
+#: Slots are sent to every task up to this many blocks; beyond, they are joined by a shuffle.
+SENT_BLOCKS = 4_000_000
 #: Exponent that turns a source's document count into its target weight; below 1, small sources gain.
 TEMPERATURE = 0.5
 #: Documents of a source are numbered in hash buckets of about this many.
 BUCKET_DOCS = 10_000
 
 
-def whole_shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots of a period for each source, in proportion to its weight, at least one each, ``slots`` in all."""
-    if slots < len(weights):
-        raise ValueError(f"{len(weights)} sources need a period of as many slots")
-    if not weights:
-        return {}
-    total, spare = sum(weights.values()), slots - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()} if total else dict.fromkeys(weights, 0.0)
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for k in range(slots - sum(shares.values())):
-        shares[by_rest[k % len(by_rest)]] += 1
-    return shares
-
-
-def period_schedule(shares: dict[str, int]) -> list[str]:
-    """The source that runs in each slot of a period: earliest deadline first among released blocks."""
-    slots = sum(shares.values())
-    released: list[list[tuple[str, int]]] = [[] for _ in range(slots)]
-    for source, share in shares.items():
-        for i in range(share):
-            released[i * slots // share].append((source, -(-(i + 1) * slots // share)))
-    waiting: list[tuple[int, str]] = []
-    order = []
-    for new in released:
-        for source, deadline in new:
-            heappush(waiting, (deadline, source))
-        order.append(heappop(waiting)[1])
-    return order
+def block_slots(weights: dict[str, float], full_blocks: dict[str, int], rest: set[str]) -> Iterator[tuple[str, int, bool]]:
+    """Source, slot and on_target of every block by ascending slot: earliest deadline first among released blocks.
+
+    A source has ``full_blocks`` blocks, and one more if it is in ``rest``. The
+    first slot that finds its source without a full block ends the target part.
+    Sources without a weight follow after all others, in equal parts.
+    """
+    exact = {s: Fraction(weights.get(s, 0)) for s in full_blocks}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items() if w > 0}
+    slot, on_target = 0, True
+    for group in (parts, {s: 1 for s in full_blocks if s not in parts}):
+        first, total = slot, sum(group.values())
+        # Blocks to come by release, released blocks by deadline; each source has one block in either.
+        coming = [(first, s, 0) for s in sorted(group)]
+        released: list[tuple[int, str, int]] = []
+        heapify(coming)
+        while coming or released:
+            if not released:
+                slot = max(slot, coming[0][0])
+            while coming and coming[0][0] <= slot:
+                _, s, i = heappop(coming)
+                heappush(released, (first - (-(i + 1) * total // group[s]), s, i))
+            _, s, i = heappop(released)
+            on_target = on_target and i < full_blocks[s]
+            if i < full_blocks[s] + (s in rest):
+                yield s, slot, on_target
+                heappush(coming, (first + (i + 1) * total // group[s], s, i + 1))
+            slot += 1
+        on_target = on_target and not parts
 
 
 def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -63,7 +71,7 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     Reading by (slot, place) follows the target weights for as long as every
     source has documents left, which ``on_target`` marks; the rest follows in the
     same rhythm, so that no document is lost or repeated. Without ``weights``,
-    counts are tempered. A source without a weight gets the least share, a null
+    counts are tempered. A source without a weight follows after all others, a null
     source counts as one named by the empty string. Within a source, order is by
     a hash of doc_id. Existing columns of the three names are replaced.
     """
@@ -75,13 +83,26 @@ def _placed(docs: DataFrame, weights: dict[str, float] | None, block_docs: int)
     spark, source = docs.sparkSession, F.coalesce("source", F.lit(""))
     counts = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}  # one row for each source
     wanted = {s: (weights.get(s, 0.0) if weights else n**TEMPERATURE) for s, n in counts.items()}
-    shares = whole_shares(wanted, max(PERIOD_SLOTS, 10 * len(wanted)))
-    order, seen, table = period_schedule(shares), dict.fromkeys(shares, 0), []
-    for slot, s in enumerate(order):
-        table.append((s, seen[s], slot, shares[s]))
-        seen[s] += 1
-    slot_of = {(s, i): slot for s, i, slot, _ in table}
-    ends = [n // block_docs // shares[s] * len(order) + slot_of[s, n // block_docs % shares[s]] for s, n in counts.items()]
+    full, rest = {s: n // block_docs for s, n in counts.items()}, {s for s, n in counts.items() if n % block_docs}
+
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not sum(batch.num_rows for batch in batches):
+            return
+        open_chunks = {s: (0, [], []) for s in full}
+
+        def row(s: str) -> pa.RecordBatch:
+            chunk, slots, kept = open_chunks[s]
+            open_chunks[s] = (chunk + 1, [], [])
+            columns = [pa.array([s]), pa.array([chunk]), pa.array([slots], pa.list_(pa.int64())), pa.array([sum(kept)])]
+            return pa.RecordBatch.from_arrays(columns, names=["source", "chunk", "slots", "kept"])
+
+        for s, slot, on_target in block_slots(wanted, full, rest):
+            _, slots, kept = open_chunks[s]
+            slots.append(slot)
+            kept.append(on_target)
+            if len(slots) == CHUNK_BLOCKS:
+                yield row(s)
+        yield from (row(s) for s in full if open_chunks[s][1])
 
     buckets = max(1, sum(counts.values()) // BUCKET_DOCS)
     keys = {"source": source, "hash": F.xxhash64("doc_id"), "bucket": F.pmod(F.xxhash64("doc_id"), F.lit(buckets)), "text_hash": F.xxhash64("text")}
@@ -93,19 +114,28 @@ def _placed(docs: DataFrame, weights: dict[str, float] | None, block_docs: int)
     numbered = keyed.withColumn("inside", F.row_number().over(inside) - 1).join(sizes, ["source", "bucket"])
     numbered = numbered.withColumn("n", F.col("before") + F.col("inside"))
     block = F.floor(F.col("n") / block_docs)
-    period = spark.createDataFrame(table, "source string, i long, start long, share long")
-    share = F.broadcast(period.select("source", "share").distinct())  # a row for each source
-    placed = numbered.join(share, "source").withColumn("i", block % F.col("share")).join(
-        F.broadcast(period.drop("share")), ["source", "i"]  # a row for each slot of a period
+    slots = spark.range(0, 1, 1, 1).mapInArrow(chunks, "source string, chunk long, slots array<long>, kept long")
+    slots = slots.hint("broadcast" if sum(full.values()) <= SENT_BLOCKS else "merge")
+    placed = numbered.withColumn("chunk", F.floor(block / CHUNK_BLOCKS)).join(slots, ["source", "chunk"])
+    inside_chunk = (block % CHUNK_BLOCKS).cast("int")
+    return placed.select(
+        "row", F.get("slots", inside_chunk).alias("slot"), (F.col("n") % block_docs).cast("int").alias("place"),
+        (inside_chunk < F.col("kept")).alias("on_target"),
     )
-    slot = F.floor(block / F.col("share")) * F.lit(len(order)) + F.col("start")
-    return placed.select("row", slot.alias("slot"), (F.col("n") % block_docs).cast("int").alias("place"), (slot < min(ends, default=0)).alias("on_target"))
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """All documents in the order of the mixture, with the columns slot and place that restore it from any layout."""
+    return _laid_out(scheduled(docs).drop("on_target"))
+
+
+def _laid_out(placed: DataFrame) -> DataFrame:
+    return placed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All documents with their columns, laid out over files and rows in the order of the mixture."""
-    placed = _placed(docs, weights, BLOCK_DOCS)
-    return placed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("row.*")
+    return _laid_out(_placed(docs, weights, BLOCK_DOCS)).select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
