@@ -32,13 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, laid out so that sources interleave at their target weights."""
-    return mixing.in_mixed_order(docs)
+    """All documents with their slot and place in a mixture that interleaves sources at their target weights."""
+    return mixing.with_places(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and token ids of every document."""
-    return byte_bpe.encode_documents(docs, byte_bpe.ranks_path())
+    """Token ids of every document; reading by (slot, place) follows the mixture, however files are laid out."""
+    return byte_bpe.encode_documents(docs, byte_bpe.ranks_path(), keep=("slot", "place"))
 
 
 STAGES = [

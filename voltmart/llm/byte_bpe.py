@@ -19,8 +19,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from voltmart.llm.texts import code_points, id_and_text, ragged, read_table, slabs
+from voltmart.llm.texts import code_points, ragged, read_table, slabs
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encodings of pre-tokens outside the vocabulary that one worker remembers; it starts afresh when full.
@@ -228,13 +230,13 @@ class ByteBpe:
         return self._bytes[ragged(self._start[ids], self._size[ids])].tobytes()
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of every whole text: doc_id, ids (array of long).
+def encode_documents(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token ids of every whole text: doc_id, the columns in ``keep``, ids (array of long).
 
     A null text counts as empty and gets no ids. Rows that repeat a doc_id each
     get their own row. Other columns of ``docs`` are left out.
     """
-    return _per_text(docs, ranks_path, "doc_id long, ids array<long>", _ids_columns)
+    return _per_text(docs, ranks_path, "ids array<long>", _ids_columns, keep)
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -244,7 +246,7 @@ def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``decoded_sha256`` the bytes that the ids decode to; equal to the digest of
     the text's UTF-8 when the round trip is exact.
     """
-    return _per_text(docs, ranks_path, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", _digest_columns)
+    return _per_text(docs, ranks_path, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digest_columns)
 
 
 def _ids_columns(coder: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
@@ -260,17 +262,18 @@ def _digest_columns(coder: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list
     ]
 
 
-def _per_text(docs: DataFrame, ranks_path: str, schema: str, columns) -> DataFrame:
+def _per_text(docs: DataFrame, ranks_path: str, found: str, columns, keep: tuple[str, ...] = ()) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(ranks_path)))
-    names = [field.split()[0] for field in schema.split(", ")]
+    sent = docs.select(F.col("doc_id").cast("long"), *keep, F.coalesce("text", F.lit("")).alias("text"))
+    schema = StructType(sent.schema.fields[:-1] + StructType.fromDDL(found).fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared.value
         for slab in slabs(batches):
-            ids, bounds = coder.encode(slab.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([slab.column(0), *columns(coder, ids, bounds)], names=names)
+            ids, bounds = coder.encode(slab.column(len(keep) + 1).to_pylist())
+            yield pa.RecordBatch.from_arrays([*slab.columns[:-1], *columns(coder, ids, bounds)], names=schema.names)
 
-    return id_and_text(docs).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def ranks_path(folder: str | None = None) -> str:
