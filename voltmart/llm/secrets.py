@@ -5,14 +5,15 @@ access key id, a long hexadecimal string. Others are not: an account name, a
 random-looking string and an address are each common, and only together do they
 open something. These weak parts are found as intervals and joined with each
 other within a scope, a stretch of text between blank lines; a part is reported
-only where both complements lie within reach of it in its scope.
+only where its scope holds both complements. An access key id needs no address:
+a random-looking string in its scope is reported as its secret key.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,9 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.llm.texts import id_and_text, read_table, slabs
 
-#: Characters between a weak part and its complements at most.
-REACH = 400
-
 _ASSIGNED = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -33,7 +31,7 @@ KINDS = ("assign", "access", "hex", "identifier", "weak_secret", "endpoint")
 
 _IDENTIFIER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|account|client)_?(?:id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""")
 _ENDPOINT = re.compile(r"\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|ssh)://[^\s\"'<>]{4,}")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -54,13 +52,14 @@ def _random_looking(value: str) -> bool:
 
 
 def linked_parts(text: str, known: list[Span]) -> list[Span]:
-    """Weak identifiers, secrets and endpoints that have both complements within REACH in their scope.
+    """Weak identifiers, secrets and endpoints that have both complements in their scope, and secrets beside an access id.
 
     Plain secrets and access ids in ``known`` serve as complements and are not
     reported again.
     """
     endpoints = [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]
-    if not endpoints:
+    access = [s for s in known if s[1] == 1]
+    if not endpoints and not access:
         return []
     identifiers = [(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text)]
     taken = sorted(known + endpoints)
@@ -72,19 +71,18 @@ def linked_parts(text: str, known: list[Span]) -> list[Span]:
 
     secrets = [(m.start(), 4, m.end()) for m in _RANDOM.finditer(text) if _random_looking(m[0]) and free(m.start(), m.end())]
     groups = [
-        sorted(identifiers + [s for s in known if s[1] == 1]),
+        sorted(identifiers + access),
         sorted(secrets + [s for s in known if s[1] != 1]),
         endpoints,
     ]
-    starts = [[s[0] for s in group] for group in groups]
-    breaks = [0] + [m.end() for m in _SCOPE_END.finditer(text)] + [len(text) + 1]
+    breaks = [m.end() for m in _SCOPE_END.finditer(text)]
 
-    def near(part: Span, group: int) -> bool:
-        scope = bisect_right(breaks, part[0])
-        low, high = max(breaks[scope - 1], part[0] - REACH), min(breaks[scope], part[2] + REACH)
-        return bisect_left(starts[group], high) > bisect_left(starts[group], low)
+    def scopes(parts: list[Span]) -> set[int]:
+        return {bisect_right(breaks, s[0]) for s in parts}
 
-    return [s for g, group in enumerate(groups) for s in group if s[1] > 2 and all(near(s, o) for o in range(3) if o != g)]
+    whole = set.intersection(*map(scopes, groups))
+    keyed = whole | scopes(access)
+    return [s for group in groups for s in group if s[1] > 2 and bisect_right(breaks, s[0]) in (keyed if s[1] == 4 else whole)]
 
 
 def _written(spans: list[Span]) -> str:
