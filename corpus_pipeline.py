@@ -37,7 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document; reading by (slot, place) follows the mixture, however files are laid out."""
+    """Token ids of every document and the digest of what they decode to.
+
+    Reading by (slot, place) follows the mixture, however files are laid out.
+    """
     return byte_bpe.encode_documents(docs, byte_bpe.ranks_path(), keep=("slot", "place"))
 
 

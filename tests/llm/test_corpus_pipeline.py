@@ -1,3 +1,4 @@
+import hashlib
 import os
 from collections import Counter
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.corpus import ODD_TEXTS, documents
 from voltmart.llm.mixing import BLOCK_DOCS
 
 
@@ -25,3 +27,11 @@ def test_encoded_corpus_keeps_the_mixture(spark, tmp_path):
     assert len({r.doc_id for r in order}) == len(order) == 8_000 and all(r.ids for r in order)
     for n in range(BLOCK_DOCS, 4_800, 10 * BLOCK_DOCS):
         assert abs(Counter(r.source for r in order[:n])["small"] - n / 3) <= BLOCK_DOCS
+
+
+def test_ids_decode_to_the_text(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "0L AS slot", "0 AS place")
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD_TEXTS)}

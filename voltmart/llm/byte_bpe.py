@@ -231,12 +231,12 @@ class ByteBpe:
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Token ids of every whole text: doc_id, the columns in ``keep``, ids (array of long).
+    """Token ids of every whole text: doc_id, the columns in ``keep``, ids (array of long), decoded_sha256.
 
-    A null text counts as empty and gets no ids. Rows that repeat a doc_id each
+    ``decoded_sha256`` digests the bytes that the ids decode to. A null text counts as empty and gets no ids. Rows that repeat a doc_id each
     get their own row. Other columns of ``docs`` are left out.
     """
-    return _per_text(docs, ranks_path, "ids array<long>", _ids_columns, keep)
+    return _per_text(docs, ranks_path, "ids array<long>, decoded_sha256 string", _ids_columns, keep)
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -250,7 +250,11 @@ def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def _ids_columns(coder: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int64)))]
+    return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int64))), _decoded_digests(coder, ids, bounds)]
+
+
+def _decoded_digests(coder: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(coder.decode(ids[a:b])).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
 
 
 def _digest_columns(coder: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
@@ -258,7 +262,7 @@ def _digest_columns(coder: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list
     return [
         pa.array(np.diff(bounds), pa.int64()),
         pa.array([hashlib.sha256(t.tobytes()).hexdigest() for t in texts], pa.string()),
-        pa.array([hashlib.sha256(coder.decode(t)).hexdigest() for t in texts], pa.string()),
+        _decoded_digests(coder, ids, bounds),
     ]
 
 
