@@ -62,7 +62,7 @@ def test_misra_gries_on_skewed_partitions(spark):
     df = spark.range(0, 30000, numPartitions=6).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("k")
     )
-    got = {r.k: r.EstimatedRows for r in sketches.heavy_hitters(df, ["k"], support=0.01, error=0.001).collect()}
+    got = {r.k: r.EstimatedRows for r in sketches.heavy_hitters(df, ["k"], 30000, support=0.01, error=0.001).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 10000) <= 30
 
 

@@ -29,7 +29,7 @@ def test_stored_build_is_reused_only_for_same_inputs(spark):
     signature = W.input_signature(spark, d)
     reused = W.stored_warehouse(spark, base, signature)
     assert reused is not None and reused.rows == wh.rows and reused.root == wh.root
-    changed = [[p, size + 1, t] for p, size, t in signature]
+    changed = [[table, files, digest + "1"] for table, files, digest in signature]
     assert W.stored_warehouse(spark, base, changed) is None
 
 
@@ -39,3 +39,13 @@ def test_tables_handed_out_survive_a_rebuild(spark):
     before = clean.count()
     W.warehouse_for(spark, d, rebuild=True)
     assert clean.count() == before
+
+
+def test_signature_follows_the_files(spark, tmp_path):
+    folder = tmp_path / "ev_registrations.parquet"
+    spark.range(100).repartition(5).write.parquet(str(folder))
+    before = W.input_signature(spark, str(tmp_path))
+    assert before == W.input_signature(spark, str(tmp_path)) and before[0][:2] == ["ev_registrations", 5]
+    spark.range(1).write.mode("append").parquet(str(folder))
+    assert W.input_signature(spark, str(tmp_path)) != before
+    assert W.input_signature(spark, str(tmp_path), ("absent",)) == []

@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltmart.operators.star import join_dimension
+
 
 def approx_distinct(df: DataFrame, group: Sequence[str], col: str, name: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct values of ``col`` per group (relative standard deviation ``rsd``)."""
@@ -63,24 +65,33 @@ def misra_gries_counter(keys: Sequence[str], capacity: int):
     return run
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float, error: float) -> DataFrame:
-    """Items holding at least ``support`` of all rows, found in one pass with bounded memory.
+def heavy_hitters(df: DataFrame, keys: Sequence[str], rows: int, support: float, error: float) -> DataFrame:
+    """Items holding at least ``support`` of all ``rows``, found in one pass with bounded memory.
 
     Per-partition Misra-Gries summaries with 1/error counters are summed by
     item with a Spark aggregation; summed estimates stay lower bounds within
-    ``error * N`` of the truth. Items whose estimate reaches
-    ``(support - error) * N`` are returned, so every item at ``support`` is
+    ``error * rows`` of the truth. Items whose estimate reaches
+    ``(support - error) * rows`` are returned, so every item at ``support`` is
     included and none below ``support - error``.
     """
-    capacity = int(1 / error) + 1
     schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("count", T.LongType())])
-    rows = df.select(*keys)
-    n = rows.count()
-    summaries = rows.mapInPandas(misra_gries_counter(keys, capacity), schema)
-    totals = summaries.groupBy(*keys).agg(F.sum("count").alias("EstimatedRows"))
-    return totals.filter(F.col("EstimatedRows") >= F.lit((support - error) * n)).select(
-        *keys, F.col("EstimatedRows").cast("double").alias("EstimatedRows")
-    )
+    summaries = df.select(*keys).mapInPandas(misra_gries_counter(keys, int(1 / error) + 1), schema)
+    totals = summaries.groupBy(*keys).agg(F.sum("count").cast("double").alias("EstimatedRows"))
+    return totals.filter(F.col("EstimatedRows") >= F.lit((support - error) * rows))
+
+
+def heavy_hitter_places(fact: DataFrame, locations: DataFrame, rows: int, support: float, error: float) -> DataFrame:
+    """Cities with at least ``support`` of all fact rows.
+
+    Postal codes of one city share its number (its smallest location key). Only
+    these numbers go through the sketch; the few that are left get their names.
+    """
+    city = ["City", "County", "State"]
+    numbered = locations.select("LocationKey", *city, F.min("LocationKey").over(Window.partitionBy(*city)).alias("CityKey"))
+    keys = join_dimension(fact.select("LocationKey"), numbered.select("LocationKey", "CityKey"), ["LocationKey"], rows)
+    found = heavy_hitters(keys, ["CityKey"], rows, support, error)
+    # At most 1 / (support - error) cities are left.
+    return numbered.where("LocationKey = CityKey").join(F.broadcast(found), "CityKey").select(*city, "EstimatedRows")
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

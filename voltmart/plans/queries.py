@@ -27,7 +27,7 @@ from voltmart.operators.cleaning import (
     staging_rows,
 )
 from voltmart.operators.star import join_dimension
-from voltmart.plans import refresh
+from voltmart.plans import daily_reports, refresh
 from voltmart.plans.warehouse import table_row_counts, warehouse_for, warehouse_of_clean_rows
 from voltmart.schemas import (
     CLEAN_COLUMNS,
@@ -498,8 +498,8 @@ def approx_range_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_heavy_hitter_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """(City, County, State) items with at least 1% of fact rows, from Misra-Gries summaries."""
-    rows = warehouse_for(spark, data_dir).joined(dimLocation=["City", "County", "State"])
-    return sketches.heavy_hitters(rows, ["City", "County", "State"], support=0.01, error=0.0005)
+    wh = warehouse_for(spark, data_dir)
+    return sketches.heavy_hitter_places(wh.fact, wh.tables["dimLocation"], wh.rows["factEVRegistration"], support=0.01, error=0.0005)
 
 
 def sampled_make_counts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -545,3 +545,10 @@ def registrations_by_listed_utility(spark: SparkSession, data_dir: str) -> DataF
     staged = staged_registrations(read_registrations(spark, data_dir), keep=("electric_utility",))
     rows = clean_rows(staged.filter(F.col("PostalCode").isNotNull()), keep=("electric_utility",))
     return providers.registrations_by_listed_provider(rows)
+
+
+def daily_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report figures that each day's changes altered, kept up to date run by run."""
+    root = output_dir(spark, "daily_reports", data_dir)
+    inputs = input_signature(spark, data_dir)
+    return daily_reports.update_reports(spark, read_registrations(spark, data_dir), read_changes(spark, data_dir), root, inputs)

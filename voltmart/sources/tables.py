@@ -67,15 +67,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_file
 
 
 def input_signature(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("ev_registrations",)) -> list[list]:
-    """Path, size and modification time of every file of the named tables; a table that is absent has none."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    """For each named table that exists, its number of files and a digest of their paths, sizes and modification times.
+
+    Spark lists the files and adds up the digest, so the driver's work does not
+    follow their number; file contents are not read.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                status = files.next()
-                out.append([status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())])
-    return sorted(out)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        if path.getFileSystem(conf).exists(path):
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+            mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+            count, digest = files.agg(F.count(F.lit(1)), mark).first()
+            out.append([name, count, str(digest)])
+    return out
