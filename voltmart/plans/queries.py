@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmart.functions.text import trim_spaces
-from voltmart.operators import associations, changes, geo, learning, providers, quality, reports, reshape, sketches
+from voltmart.operators import associations, change_log, changes, geo, learning, providers, quality, reports, reshape, sketches
 from voltmart.operators.cleaning import (
     clean_rows,
     keep_condition,
@@ -51,7 +51,7 @@ from voltmart.sources.tables import (
     read_utility_aliases,
     with_source_position,
 )
-from voltmart.streaming import change_feed, csv_deliveries
+from voltmart.streaming import change_feed, csv_deliveries, vehicle_watch
 
 log = logging.getLogger(__name__)
 
@@ -552,3 +552,19 @@ def daily_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_dir(spark, "daily_reports", data_dir)
     inputs = input_signature(spark, data_dir)
     return daily_reports.update_reports(spark, read_registrations(spark, data_dir), read_changes(spark, data_dir), root, inputs)
+
+
+def registration_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every change did to the register when it arrived, stored as a table."""
+    log_rows = change_log.change_log(read_registrations(spark, data_dir), _changes(spark, data_dir))
+    return replace_table(log_rows, posixpath.join(output_dir(spark, "current", data_dir), "change_log"))
+
+
+def returning_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retirements with the vehicle's return within 30 days, from the feed as a stream."""
+    return vehicle_watch.watch_feed(spark, data_dir, vehicle_watch.Returns())
+
+
+def silent_vehicle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of which nothing was heard for 180 days, from the feed as a stream."""
+    return vehicle_watch.watch_feed(spark, data_dir, vehicle_watch.Silences())

@@ -150,13 +150,14 @@ def run_hourly_counts(spark: SparkSession, feed: DataFrame, root: str) -> DataFr
     return hourly_counts(spark, root)
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of an input folder, one file for each micro-batch."""
     return stream_table(spark, data_dir, "registration_changes", REGISTRATION_CHANGE, max_files=1)
 
 
 def dedup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_dedup(spark, _feed_stream(spark, data_dir), output_dir(spark, "streams/change_feed", data_dir))
+    return run_dedup(spark, feed_stream(spark, data_dir), output_dir(spark, "streams/change_feed", data_dir))
 
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_hourly_counts(spark, _feed_stream(spark, data_dir), output_dir(spark, "streams/hourly_counts", data_dir))
+    return run_hourly_counts(spark, feed_stream(spark, data_dir), output_dir(spark, "streams/hourly_counts", data_dir))
