@@ -15,21 +15,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.llm.texts import code_points, id_and_text, read_table, slabs
 from voltmart.llm.toxicity import held_out
 
 GRAM = 4
-FILTER_BITS = 20
 HASHES = 3
+#: Filter places for each n-gram of the language with the most; this keeps filters about half empty.
+PLACES = 5
 #: Labelled texts that the filters learn from, for each language.
 SAMPLE_DOCS = 3_000
-#: An n-gram enters a language's filter if the language has this part of its uses, all languages counted alike.
-OWN_PART = 0.4
-#: N-grams in a filter at most, the most frequent first, so that it stays mostly empty.
-MOST_GRAMS = 60_000
+#: A language with less than this part of the highest rate of an n-gram only quotes it, or has a wrong label.
+QUOTED_PART = 0.05
 UNKNOWN = "und"
 
 _LETTER = regex.compile(r"\p{L}")
@@ -62,10 +61,11 @@ def _letter_table(cache: list[np.ndarray] = []) -> np.ndarray:
     return cache[0]
 
 
-def _words(gram: np.ndarray) -> Iterator[np.ndarray]:
+def _words(gram: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Places of each n-gram in a filter with ``size`` of them, a power of two."""
     for mix in _MIX[:HASHES]:
         h = (gram ^ (gram >> np.uint64(29))) * mix
-        yield (h >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        yield (h >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 @dataclass
@@ -76,9 +76,10 @@ class LanguageFilters:
     @classmethod
     def build(cls, languages: list[str], language: np.ndarray, gram: np.ndarray) -> LanguageFilters:
         """Filters with ``gram[i]`` entered for language number ``language[i]``."""
-        table = np.zeros((1 << FILTER_BITS, max(1, -(-len(languages) // 64))), np.uint64)
+        most = int(np.bincount(language.astype(np.int64), minlength=1).max())
+        table = np.zeros((1 << max(10, (PLACES * most).bit_length()), max(1, -(-len(languages) // 64))), np.uint64)
         for l in range(len(languages)):
-            for at in _words(gram[language == l]):
+            for at in _words(gram[language == l], len(table)):
                 table[at, l // 64] |= np.uint64(1 << l % 64)
         return cls(languages, table)
 
@@ -91,7 +92,7 @@ class LanguageFilters:
         """Language and score (0 to 1) of each text; UNKNOWN and 0 without a letter or a language to choose from."""
         row, gram = grams(texts)
         masks = None
-        for at in _words(gram):
+        for at in _words(gram, len(self.table)):
             masks = self.table[at] if masks is None else masks & self.table[at]
         total = np.bincount(row, minlength=len(texts))
         share = np.zeros((len(texts), len(self.languages)))
@@ -133,17 +134,20 @@ def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilters:
     uses = sample.mapInArrow(count, "lang string, gram long, times long").groupBy("gram", "lang").agg(F.sum("times").alias("times"))
     total = uses.groupBy("lang").agg(F.sum("times").alias("total"))  # a row for each language
     rated = uses.where("times > 1").join(F.broadcast(total), "lang").withColumn("rate", F.col("times") / F.col("total"))
-    all_rates = rated.groupBy("gram").agg(F.sum("rate").alias("all"))
-    own = rated.join(all_rates, "gram").where(F.col("rate") >= OWN_PART * F.col("all"))
-    often = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
-    rows = own.withColumn("_n", F.row_number().over(often)).where(F.col("_n") <= MOST_GRAMS).select("lang", "gram").toPandas()
+    most = rated.groupBy("gram").agg(F.max("rate").alias("most"))
+    # Every language that uses an n-gram has it in its filter; the sample bounds their number.
+    rows = rated.join(most, "gram").where(F.col("rate") >= QUOTED_PART * F.col("most")).select("lang", "gram").toPandas()
     number = {l: i for i, l in enumerate(languages)}
     language = np.array([number[l] for l in rows.lang], np.int64)
     return LanguageFilters.build(languages, language, rows.gram.to_numpy(np.int64).view(np.uint64))
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """doc_id, lang_pred and score of every whole text; a null text is of unknown language."""
+    """doc_id, lang_pred and score of every whole text, one row for each row of ``docs``.
+
+    A null text, and one without a letter, is of unknown language. Where languages
+    tie, and where no n-gram of a text is known (score 0), the first by name is given.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,24 +51,36 @@ def _random_looking(value: str) -> bool:
     return kinds == 3 and len(set(value)) >= min(14, len(value) * 0.6)
 
 
+def _outside(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test for stretches of text that touch none of the spans, which may overlap each other."""
+    starts, ends = [], []
+    for start, _, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def free(start: int, end: int) -> bool:
+        after = bisect_right(ends, start)
+        return after == len(ends) or starts[after] >= end
+
+    return free
+
+
 def linked_parts(text: str, known: list[Span]) -> list[Span]:
     """Weak identifiers, secrets and endpoints that have both complements in their scope, and secrets beside an access id.
 
     Plain secrets and access ids in ``known`` serve as complements and are not
-    reported again.
+    reported again, nor is anything inside them, an endpoint or an identifier.
     """
     endpoints = [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]
     access = [s for s in known if s[1] == 1]
     if not endpoints and not access:
         return []
-    identifiers = [(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text)]
-    taken = sorted(known + endpoints)
-    ends = [end for _, _, end in taken]
-
-    def free(start: int, stop: int) -> bool:
-        at = bisect_right(ends, start)
-        return all(s[0] >= stop for s in taken[at : at + 1])
-
+    free = _outside(known + endpoints)
+    identifiers = [(m.start(), 3, m.end()) for m in _IDENTIFIER.finditer(text) if free(m.start(), m.end())]
+    free = _outside(known + endpoints + identifiers)
     secrets = [(m.start(), 4, m.end()) for m in _RANDOM.finditer(text) if _random_looking(m[0]) and free(m.start(), m.end())]
     groups = [
         sorted(identifiers + access),

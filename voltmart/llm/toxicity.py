@@ -25,7 +25,6 @@ from voltmart.llm.texts import code_points, id_and_text, read_table, slabs, unus
 SAMPLE_DOCS = 5_000
 TOXIC_SCORE = 0.7
 FEATURE_BITS = 20
-MOST_FEATURES = 20_000
 #: Beginnings of a word that count as features, in letters; the whole word is one too.
 STEMS = (4, 5, 6, 7)
 SWAP_PENALTY = 10.0
@@ -136,8 +135,7 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, penalty: float
     share = having.sum(axis=0) / many.sum()
     surprise = np.abs(having[1] / many[1] - having[0] / many[0]) / np.sqrt(share * (1 - share) * (1 / many).sum() + 1e-9)
     surprise[having.sum(axis=0) < 3] = 0
-    kept = np.sort(np.argsort(-surprise, kind="stable")[:MOST_FEATURES])
-    kept = kept[surprise[kept] > SURPRISE]
+    kept = np.flatnonzero(surprise > SURPRISE)
     column = np.full(size, -1)
     column[kept] = np.arange(len(kept))
 
@@ -201,7 +199,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
             used = np.flatnonzero(model.weights)
             yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(model.weights[used], model.bias))], names=["feature", "weight"])
 
-    # The sample is bounded, so one task can hold it; at most MOST_FEATURES weights come back.
+    # The sample is bounded, so one task can hold it; at most one weight for each feature comes back.
     found = sample.repartition(1).mapInArrow(train, "feature long, weight double").toPandas()
     weights, bias = np.zeros(1 << FEATURE_BITS), -50.0
     for feature, weight in zip(found.feature, found.weight):
