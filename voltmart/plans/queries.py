@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmart.functions.text import trim_spaces
-from voltmart.operators import associations, change_log, changes, geo, learning, providers, quality, reports, reshape, sketches
+from voltmart.operators import (
+    associations, change_log, changes, charging_sites, dependencies, differences, geo, learning, name_matching, providers, quality, reports, reshape, sketches,
+)
 from voltmart.operators.cleaning import (
     clean_rows,
     keep_condition,
@@ -26,9 +28,8 @@ from voltmart.operators.cleaning import (
     staged_registrations,
     staging_rows,
 )
-from voltmart.operators.star import join_dimension
-from voltmart.plans import daily_reports, refresh
-from voltmart.plans.warehouse import table_row_counts, warehouse_for, warehouse_of_clean_rows
+from voltmart.plans import all_sources, daily_reports, refresh
+from voltmart.plans.warehouse import build_warehouse as build_tables, table_row_counts, warehouse_for, warehouse_of_clean_rows
 from voltmart.schemas import (
     CLEAN_COLUMNS,
     CLEAN_WIDTHS,
@@ -58,7 +59,7 @@ log = logging.getLogger(__name__)
 # Outputs written earlier in this session from the same input files, reused by
 # the jobs that build on them.
 _written: dict[tuple[str, str, str, str], DataFrame] = {}
-_INPUTS = ("ev_registrations", "registration_changes", "raw_csv_lines")
+_INPUTS = ("ev_registrations", "registration_changes", "raw_csv_lines", "csv_files")
 
 
 def _key(spark: SparkSession, kind: str, data_dir: str) -> tuple[str, str, str, str]:
@@ -455,11 +456,19 @@ def county_fleet_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warehouse of its own from whole delivered CSV files; every registration with its labels.
+    """A warehouse of its own from whole delivered CSV files; every registration with its labels."""
+    staging = _stage_csv_files(spark, data_dir)
+    rows = clean_rows(with_source_position(staging), keep=(SOURCE_FILE, SOURCE_ROW))
+    root = posixpath.join(output_dir(spark, "csv_warehouse", data_dir), "warehouse")
+    return warehouse_of_clean_rows(spark, rows, root).labelled()
+
+
+def _stage_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table of whole delivered CSV files.
 
     Each step works on what the one before stored: parsed records (malformed
-    ones are kept aside with file and text), the load-ready CSV, the staging
-    table loaded from it, and the clean, dimension and fact tables.
+    ones are kept aside with file and text), the load-ready CSV, and the staging
+    table loaded from it.
     """
     folder = output_dir(spark, "csv_warehouse", data_dir)
     records = delivered_csv.classify_lines(delivered_csv.split_records(read_csv_contents(spark, data_dir)))
@@ -470,18 +479,7 @@ def warehouse_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     load_ready = posixpath.join(folder, "load_ready")
     csv_files.write_prepared_csv(prepared, load_ready, quote_all=True)
     staging = replace_table(staging_rows(csv_files.load_staging_csv(spark, load_ready, quoted=True)), posixpath.join(folder, "staging"))
-
-    position = (SOURCE_FILE, SOURCE_ROW)
-    wh = warehouse_of_clean_rows(spark, clean_rows(with_source_position(staging), keep=position), posixpath.join(folder, "warehouse"))
-    rows = wh.joined(
-        dimVehicle=["Make", "Model"], dimLocation=["City", "County", "State", "PostalCode", "StateLabel"],
-        dimEVType=["EVTypeCode"], dimUtility=["UtilityLabel"], dimDate=["ModelYear", "EVEra"],
-    )
-    eligibility = wh.tables["dimCAFV"].select("CAFVKey", "CAFVShortLabel")
-    return join_dimension(rows, eligibility, ["CAFVKey"], wh.rows["dimCAFV"], how="left").select(
-        "DOLVehicleID", "Make", "Model", "City", "County", "State", "PostalCode", "StateLabel", "EVTypeCode", "CAFVShortLabel",
-        "UtilityLabel", "ModelYear", "EVEra", "ElectricRange", "BaseMSRP", "LegislativeDistrict",
-    )
+    return _remember(spark, "csv_files_staging", data_dir, staging)
 
 
 def approx_distinct_vins_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,3 +566,43 @@ def returning_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_vehicle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles of which nothing was heard for 180 days, from the feed as a stream."""
     return vehicle_watch.watch_feed(spark, data_dir, vehicle_watch.Silences())
+
+
+def utility_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display name of every provider named in the registrations, misspelt ones included."""
+    return name_matching.display_names(utility_all_providers(spark, data_dir), read_utility_aliases(spark, data_dir))
+
+
+def warehouse_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations that the warehouse holds in other numbers once it is built from the current registrations."""
+    current = _reuse(spark, "current", data_dir, apply_registration_changes)
+    after = build_tables(spark, with_source_position(current), output_dir(spark, "warehouse_of_current", data_dir))
+    return differences.differing_rows(warehouse_for(spark, data_dir).labelled(), after.labelled())
+
+
+PROFILED_COLUMNS = [
+    "VIN", "County", "City", "State", "PostalCode", "ModelYear", "Make", "Model", "ElectricVehicleType", "CAFVEligibility",
+    "ElectricRange", "BaseMSRP", "LegislativeDistrict", "ElectricUtilityClean",
+]
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the clean registrations determine which others, with at most 1% exceptions."""
+    return dependencies.column_dependencies(warehouse_for(spark, data_dir).clean, PROFILED_COLUMNS)
+
+
+def charging_site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal areas for charging sites, in the order in which they reach the most vehicles not yet served."""
+    rows = geo.with_point(_clean_filtered_raw(spark, data_dir, ("vehicle_location",)))
+    usable = "PostalCode IS NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90"
+    return charging_sites.charging_sites(rows.where(usable))
+
+
+def reports_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six reports over snapshot, delivered CSV files and change feed together."""
+    received = [
+        staged_registrations(read_registrations(spark, data_dir)),
+        _reuse(spark, "csv_files_staging", data_dir, _stage_csv_files),
+        _reuse(spark, "csv_staging", data_dir, load_staging),
+    ]
+    return all_sources.reports_of(spark, received, read_changes(spark, data_dir), output_dir(spark, "all_sources", data_dir))

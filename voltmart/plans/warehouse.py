@@ -28,7 +28,7 @@ from voltmart import __version__
 from voltmart.operators.cleaning import clean_rows, staged_registrations
 from voltmart.operators.dimensions import dim_cafv, dim_date, dim_ev_type, dim_location, dim_utility, dim_vehicle
 from voltmart.operators.keys import key_by_position
-from voltmart.operators.star import fact_registration, star_join, with_dimensions
+from voltmart.operators.star import fact_registration, join_dimension, star_join, with_dimensions
 from voltmart.schemas import CLEAN_COLUMNS, WAREHOUSE_KEYS
 from voltmart.session import output_dir
 from voltmart.sources.store import current_version, open_table, replace_table
@@ -64,6 +64,18 @@ class Warehouse:
     def star(self) -> DataFrame:
         return star_join(self.fact, self.dims, self.rows)
 
+    def labelled(self) -> DataFrame:
+        """Every registration with its own values and its dimensions' labels, without surrogate keys."""
+        rows = self.joined(
+            dimVehicle=["Make", "Model"], dimLocation=["City", "County", "State", "PostalCode", "StateLabel"],
+            dimEVType=["EVTypeCode"], dimUtility=["UtilityLabel"], dimDate=["ModelYear", "EVEra"],
+        )
+        eligibility = self.tables["dimCAFV"].select("CAFVKey", "CAFVShortLabel")
+        return join_dimension(rows, eligibility, ["CAFVKey"], self.rows["dimCAFV"], how="left").select(
+            "DOLVehicleID", "Make", "Model", "City", "County", "State", "PostalCode", "StateLabel", "EVTypeCode", "CAFVShortLabel",
+            "UtilityLabel", "ModelYear", "EVEra", "ElectricRange", "BaseMSRP", "LegislativeDistrict",
+        )
+
 
 def kept_rows(raw_with_position: DataFrame) -> DataFrame:
     """Clean rows of raw records with their source position, not yet keyed."""
