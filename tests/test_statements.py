@@ -1,4 +1,4 @@
-"""Jobs against SQL statements over the same input tables and the stored clean table."""
+"""Jobs against SQL statements over the same input tables."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck
 from voltmart.plans import queries
 from voltmart.plans import sql
-from voltmart.plans.warehouse import warehouse_for
 
-STATEMENTS = [n for n in sql.names() if hasattr(queries, n)]
+STATEMENTS = sql.names()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -18,8 +17,6 @@ def test_job_matches_statement(spark, folder, name):
     d = data_dir(folder)
     got = getattr(queries, name)(spark, d)
     con = duck(d)
-    files = warehouse_for(spark, d).clean.inputFiles()
-    con.read_parquet([f.removeprefix("file://") for f in files]).create_view("clean")
     rel = con.sql(sql.statement(name))
     assert got.columns == rel.columns, f"{got.columns} vs {rel.columns}"
     assert_same_rows([tuple(r) for r in got.collect()], rel.fetchall())

@@ -1,32 +1,15 @@
-"""SQL statements of what several jobs return, runnable on DuckDB.
-
-A ``<name>.sql`` whose first line is ``-- continues: fact_rows`` continues the
-WITH clause of that file and needs the stored clean table as view ``clean``;
-the others need only the input tables. Tests run them beside the jobs.
-"""
+"""SQL statements of what several jobs return, runnable on DuckDB over the input tables. Tests run them beside the jobs."""
 
 from __future__ import annotations
 
 from importlib import resources
 
-PREFIX = "fact_rows"
-
 
 def statement(name: str) -> str:
-    """The full SQL statement for job ``name``."""
-    here = resources.files(__package__)
-    body = here.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    if not body.startswith(f"-- continues: {PREFIX}"):
-        return body
-    prefix = here.joinpath(f"{PREFIX}.sql").read_text(encoding="utf-8")
-    return prefix + "\n" + body
+    """The SQL statement for job ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def names(inputs_only: bool = False) -> list[str]:
-    """Jobs that have a statement; with ``inputs_only``, those whose statement reads the input tables alone."""
-    found = (p for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name != f"{PREFIX}.sql")
-    return sorted(
-        p.name.removesuffix(".sql")
-        for p in found
-        if not inputs_only or not p.read_text(encoding="utf-8").startswith("-- continues")
-    )
+def names() -> list[str]:
+    """Jobs that have a statement."""
+    return sorted(p.name.removesuffix(".sql") for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
