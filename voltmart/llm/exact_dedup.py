@@ -5,10 +5,11 @@ the whole corpus are sorted into integer names, then the distinct pairs of
 adjacent names, and so on until one name is left for each text. Two texts get
 the same name exactly when they are equal.
 
-Blocks are brought together by a 64-bit hash, so their text is shuffled once;
-contents that share a hash are told apart and named one by one. Every step is a
-join or an aggregation with a partial stage, so a text that fills a third of
-the corpus is spread over many tasks.
+Blocks are brought together by a 64-bit hash. Their SHA-256 digests show which
+hashes several contents share; only the text of those blocks is shuffled, to tell
+them apart and name them one by one. Every step is a join or an aggregation with
+a partial stage, so a text that fills a third of the corpus is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def _named(distinct: DataFrame, order: list[str]) -> DataFrame:
 def _block_names(docs: DataFrame, block_hash) -> tuple[DataFrame, bool]:
     """Names of all distinct blocks: h, content (only where blocks share a hash), name; and whether any do."""
     blocks = docs.select(F.explode(_blocks()).alias("content")).select(block_hash(F.col("content")).alias("h"), "content")
-    seen = blocks.groupBy("h").agg((F.min("content") != F.max("content")).alias("shared")).checkpoint()
+    digests = blocks.select("h", F.unhex(F.sha2("content", 256)).alias("digest"))
+    seen = digests.groupBy("h").agg((F.min("digest") != F.max("digest")).alias("shared")).checkpoint()
     shared = seen.where("shared")
     alone = seen.where("not shared").select("h", F.lit(None).cast("string").alias("content"))
     clash = not shared.isEmpty()
