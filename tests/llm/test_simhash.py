@@ -62,7 +62,6 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch):
     values = sorted(values)
     df = spark.createDataFrame([(int(np.uint64(v).astype(np.int64)),) for v in values], "fp long")
     links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in near_links(df, 4).collect()]
-    assert all((a ^ b).bit_count() <= 64 for a, b in links)
     root = {v: v for v in values}
 
     def find(v):

@@ -179,8 +179,9 @@ def held_out(parts: int, rest: int) -> Column:
 def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Fit the model on at most about ``sample_docs`` labelled texts of either label, chosen by a hash of the id.
 
-    Documents held out for testing are never used. Without labelled texts the
-    model knows nothing and gives every text the score 0.
+    Documents held out for testing are never used. If labels of one doc_id
+    disagree, the toxic one counts. Without labelled texts the model knows nothing
+    and gives every text the score 0.
     """
     known = labels.where("toxic in (0, 1)").where(~held_out(3, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
