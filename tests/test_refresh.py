@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from voltmart.operators.changes import apply_changes, distinct_changes
-from voltmart.plans.refresh import refresh_warehouse
+from voltmart.plans.refresh import refresh_warehouse, refreshed_warehouse
 from voltmart.plans.warehouse import build_warehouse
 from voltmart.schemas import RAW_COLUMNS
 from voltmart.sources.tables import SOURCE_FILE, SOURCE_ROW, read_changes, read_registrations
@@ -48,3 +48,24 @@ def test_refresh_equals_rebuild_from_current_records(spark):
     assert len({r[0] for r in facts}) == len(facts)
     got = {r.TableName: r for r in summary.collect()}
     assert got["factEVRegistration"].RowsAfter == refreshed.rows["factEVRegistration"]
+
+
+def test_later_refreshes_build_on_earlier_ones(spark, tmp_path):
+    d = data_dir("sf0.001")
+    built = build_warehouse(spark, read_registrations(spark, d, with_position=True), str(tmp_path / "built"))
+    feed = read_changes(spark, d)
+    days = [r[0] for r in feed.groupBy(F.to_date("received_at")).count().orderBy("to_date(received_at)").collect()]
+    once, _ = refresh_warehouse(spark, built, feed, str(tmp_path / "once"))
+    root = str(tmp_path / "in_turn")
+    for last in (days[len(days) // 3], days[len(days) // 2], days[-1]):
+        _, summary = refresh_warehouse(spark, built, feed.where(F.to_date("received_at") <= F.lit(last)), root)
+    in_turn = refreshed_warehouse(spark, built, root)
+    assert star_rows(in_turn) == star_rows(once)
+    for table, key in (("EVClean", "CleanID"), ("factEVRegistration", "EVFactKey"), ("dimVehicle", "VehicleKey")):
+        assert in_turn.tables[table].select(key).distinct().count() == in_turn.rows[table] == once.rows[table]
+
+    # Nothing new: nothing is written, and the outcome is the same.
+    parts = sorted(p.name for p in (tmp_path / "in_turn").glob("part-*"))
+    _, again = refresh_warehouse(spark, built, feed, root)
+    assert again.collect() == summary.collect() and parts == sorted(p.name for p in (tmp_path / "in_turn").glob("part-*"))
+    assert len(parts) == 3

@@ -1,24 +1,25 @@
 """Incremental refresh of the star schema from the change feed.
 
-Instead of rebuilding from all raw records, the refresh works on the vehicles
-the feed touched:
-
-1. the last change of each touched vehicle decides its current record
-   (retired vehicles have none);
-2. only those records are prepared and cleaned;
-3. dimension members they introduce are appended with keys after the
-   current largest key; existing members keep their keys;
-4. clean and fact rows of touched vehicles are replaced: old ones removed,
-   new ones appended with keys after the current largest;
-5. untouched rows are carried over as stored, with their keys.
-
-The refreshed tables are written as a new warehouse version next to the
-built one, and the job returns what changed per table.
+The built warehouse stays as it is. Beside it lies one small set of tables, the
+changed part: the vehicles that changes have touched, with the change that counts
+for each, their current clean and fact rows, and the dimension members that these
+brought. A refresh
+
+1. takes the changes that arrived since the last one and keeps those that take
+   effect after what is already applied to their vehicle;
+2. prepares and cleans only the records of these vehicles;
+3. writes the changed part anew with them and then makes it current, so that a
+   refresh that fails changes nothing.
+
+The refreshed tables are the built rows of untouched vehicles together with the
+changed part. New rows and members get keys after the largest ones so far.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -32,7 +33,7 @@ from voltmart.operators.keys import key_by_sequence, key_distinct_rows
 from voltmart.operators.star import fact_registration, join_dimension
 from voltmart.plans.warehouse import DIMENSIONS, Warehouse
 from voltmart.schemas import CHANGE_RECORD_COLUMNS, CLEAN_COLUMNS, FACT_COLUMNS
-from voltmart.sources.store import replace_table
+from voltmart.sources.store import current_version, open_table, replace_table
 
 DERIVED = {
     "dimVehicle": (dim_vehicle, "VehicleKey", ["Make", "Model"]),
@@ -40,85 +41,112 @@ DERIVED = {
     "dimUtility": (dim_utility, "UtilityKey", ["UtilityName"]),
     "dimDate": (dim_date, "DateKey", ["DateKey"]),
 }
+#: Tables of the changed part.
+PART = ["touched", "EVClean", *DERIVED, "factEVRegistration"]
 
 
 def _max_key(df: DataFrame, key: str) -> int:
     return int(df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
 
 
-def touched_records(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ids of vehicles with changes, and the current record of those not retired."""
-    last = last_change_per_vehicle(changes)
-    ids = last.select(F.col("dol_vehicle_id").alias("DOLVehicleID"))
-    current = last.filter(F.col("last.change_kind") != "retire").select(
-        "dol_vehicle_id", *[F.col(f"last.{c}").alias(c) for c in CHANGE_RECORD_COLUMNS]
-    )
-    return ids, current
+def _state(spark: SparkSession, root: str, wh: Warehouse) -> dict:
+    """What is applied so far under ``root``; nothing if it belongs to another build."""
+    path = posixpath.join(root, "applied")
+    state = json.loads(open_table(spark, path).first()["state"]) if current_version(spark, path) else {}
+    return state if state.get("built") == wh.root else {"built": wh.root, "folder": None, "received": None}
+
+
+def _with_part(wh: Warehouse, part: dict[str, DataFrame]) -> Warehouse:
+    """The built warehouse with the changed part in place of what it touched."""
+    touched, tables, rows = part["touched"], dict(wh.tables), dict(wh.rows)
+    ids, n_ids = touched.select("DOLVehicleID"), touched.count()
+    for name in ("EVClean", "factEVRegistration"):
+        table = wh.tables[name]
+        kept = join_dimension(table, ids, ["DOLVehicleID"], n_ids, how="left_anti").select(*table.columns)
+        tables[name], rows[name] = kept.unionByName(part[name]), kept.count() + part[name].count()
+    for name in DERIVED:
+        tables[name], rows[name] = wh.tables[name].unionByName(part[name]), wh.rows[name] + part[name].count()
+    return Warehouse(wh.root, tables, rows)
+
+
+def refreshed_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> Warehouse:
+    """The warehouse as the refreshes under ``root`` left it, for reports to read."""
+    folder = _state(spark, root, wh)["folder"]
+    return _with_part(wh, {n: spark.read.parquet(posixpath.join(folder, n)) for n in PART}) if folder else wh
+
+
+def _new_changes(feed: DataFrame, received: int | None, touched: DataFrame | None) -> DataFrame:
+    """The change that counts for each vehicle, where it is later than the one applied."""
+    if received is not None:
+        feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(received)))
+    last = last_change_per_vehicle(distinct_changes(feed)).select("dol_vehicle_id", "last.*")
+    if touched is None:
+        return last
+    applied = touched.select(F.col("DOLVehicleID").alias("dol_vehicle_id"), F.struct("effective_at", "change_id").alias("_applied"))
+    later = F.col("_applied").isNull() | (F.struct("effective_at", "change_id") > F.col("_applied"))
+    return last.join(applied, "dol_vehicle_id", "left").where(later).drop("_applied")
 
 
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed: DataFrame, root: str) -> tuple[Warehouse, DataFrame]:
-    """Apply the change feed to a built warehouse; returns the new version and a change summary."""
-    ids, current = touched_records(distinct_changes(feed))
-    ids = replace_table(ids, posixpath.join(root, "_touched"))
-    n_ids = ids.count()
-
-    # Clean rows of the touched vehicles' current records, numbered after the existing ones.
-    fresh = clean_rows(staged_registrations(current))
-    clean_base = _max_key(wh.clean, "CleanID")
-    fresh = key_by_sequence(fresh, "_seq", "DOLVehicleID").withColumn(
-        "CleanID", (F.col("_seq") + F.lit(clean_base)).cast("long")
-    ).select(*CLEAN_COLUMNS)
-    kept_clean = join_dimension(wh.clean, ids, ["DOLVehicleID"], n_ids, how="left_anti").select(*CLEAN_COLUMNS)
-    fresh = replace_table(fresh, posixpath.join(root, "_fresh_clean"))
-
-    tables: dict[str, DataFrame] = {}
-    rows: dict[str, int] = {}
-    summary: list[tuple[str, int, int, int, int]] = []
-
-    def store(name: str, df: DataFrame, before: int, inserted: int, deleted: int) -> None:
-        tables[name] = replace_table(df, posixpath.join(root, name))
-        rows[name] = tables[name].count()
-        summary.append((name, before, inserted, deleted, rows[name]))
-
-    n_fresh = fresh.count()
-    n_kept = kept_clean.count()
-    store("EVClean", kept_clean.unionByName(fresh), wh.rows["EVClean"], n_fresh, wh.rows["EVClean"] - n_kept)
-
-    for name in DIMENSIONS:
-        if name not in DERIVED:
-            store(name, wh.tables[name], wh.rows[name], 0, 0)
-            continue
-        build, key, natural = DERIVED[name]
-        old = wh.tables[name]
-        candidates = build(fresh).drop(key) if name != "dimDate" else build(fresh)
-        known = old.select(*[F.col(c).alias(f"_{c}") for c in natural])
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural])
-        new_members = candidates.join(known, same, "left_anti")
-        if name == "dimDate":
-            appended = new_members
-        else:
-            base = _max_key(old, key)
-            appended = key_distinct_rows(new_members, key, natural).withColumn(
-                key, (F.col(key) + F.lit(base)).cast("int")
-            )
-        appended = appended.select(*old.columns)
-        n_new = appended.count()
-        store(name, old.unionByName(appended), wh.rows[name], n_new, 0)
-
-    fact_base = _max_key(wh.fact, "EVFactKey")
-    new_facts = fact_registration(fresh, {n: tables[n] for n in DIMENSIONS}, rows)
-    new_facts = new_facts.withColumn("EVFactKey", (F.col("EVFactKey") + F.lit(fact_base)).cast("long"))
-    kept_facts = join_dimension(wh.fact, ids, ["DOLVehicleID"], n_ids, how="left_anti").select(*FACT_COLUMNS)
-    n_new_facts = new_facts.count()
-    n_kept_facts = kept_facts.count()
-    store(
-        "factEVRegistration",
-        kept_facts.unionByName(new_facts.select(*FACT_COLUMNS)),
-        wh.rows["factEVRegistration"],
-        n_new_facts,
-        wh.rows["factEVRegistration"] - n_kept_facts,
-    )
-    report = spark.createDataFrame(
+    """Apply what is new in the change feed; returns the refreshed warehouse and how it differs from the built one.
+
+    Changes must reach the feed in the order of ``received_at``; those that share
+    the last time seen may still follow. Without new changes nothing is written.
+    """
+    state = _state(spark, root, wh)
+    held = {n: spark.read.parquet(posixpath.join(state["folder"], n)) for n in PART} if state["folder"] else {}
+    folder = posixpath.join(root, f"part-{uuid.uuid4().hex}")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(posixpath.join(folder, name))
+        return spark.read.parquet(posixpath.join(folder, name))
+
+    new = replace_table(_new_changes(feed, state["received"], held.get("touched")), posixpath.join(root, "new_changes"))
+    n_new = new.count()
+    if n_new or not held:
+        ids = new.select(F.col("dol_vehicle_id").alias("DOLVehicleID"))
+
+        def renewed(name: str, rows: DataFrame) -> DataFrame:
+            """Rows of the vehicles changed now beside those held of the others."""
+            if held:
+                rows = join_dimension(held[name], ids, ["DOLVehicleID"], n_new, how="left_anti").select(*rows.columns).unionByName(rows)
+            return store(name, rows)
+
+        def largest(name: str, key: str) -> int:
+            return max(_max_key(t, key) for t in (wh.tables[name], held.get(name)) if t is not None)
+
+        part = {"touched": renewed("touched", new.select(F.col("dol_vehicle_id").alias("DOLVehicleID"), "effective_at", "change_id"))}
+        images = new.where("change_kind != 'retire'").select("dol_vehicle_id", *CHANGE_RECORD_COLUMNS)
+        fresh = key_by_sequence(clean_rows(staged_registrations(images)), "_seq", "DOLVehicleID")
+        fresh = fresh.withColumn("CleanID", (F.col("_seq") + F.lit(largest("EVClean", "CleanID"))).cast("long"))
+        fresh = replace_table(fresh.select(*CLEAN_COLUMNS), posixpath.join(root, "new_clean"))
+        part["EVClean"] = renewed("EVClean", fresh)
+
+        dims, rows = dict(wh.dims), dict(wh.rows)
+        for name, (build, key, natural) in DERIVED.items():
+            known = wh.tables[name].unionByName(held[name]) if held else wh.tables[name]
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural])
+            members = build(fresh).join(known.select(*[F.col(c).alias(f"_{c}") for c in natural]), same, "left_anti")
+            if key not in natural:
+                members = key_distinct_rows(members.drop(key), key, natural)
+                members = members.withColumn(key, (F.col(key) + F.lit(largest(name, key))).cast("int"))
+            members = members.select(*known.columns)
+            part[name] = store(name, held[name].unionByName(members) if held else members)
+            dims[name], rows[name] = wh.tables[name].unionByName(part[name]), wh.rows[name] + part[name].count()
+
+        facts = fact_registration(fresh, dims, rows)
+        facts = facts.withColumn("EVFactKey", (F.col("EVFactKey") + F.lit(largest("factEVRegistration", "EVFactKey"))).cast("long"))
+        part["factEVRegistration"] = renewed("factEVRegistration", facts.select(*FACT_COLUMNS))
+        received = feed.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        state |= {"folder": folder, "received": received}
+        replace_table(spark.createDataFrame([(json.dumps(state),)], "state string"), posixpath.join(root, "applied"))
+        held = part
+
+    refreshed, summary = _with_part(wh, held), []
+    for name in ["EVClean", *DIMENSIONS, "factEVRegistration"]:
+        before, after = wh.rows[name], refreshed.rows[name]
+        added = held[name].count() if name in held else 0
+        summary.append((name, before, added, before + added - after, after))
+    return refreshed, spark.createDataFrame(
         summary, "TableName string, RowsBefore bigint, RowsInserted bigint, RowsDeleted bigint, RowsAfter bigint"
     )
-    return Warehouse(root, tables, rows), report
