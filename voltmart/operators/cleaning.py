@@ -47,15 +47,16 @@ def district_text(c: Column | str) -> Column:
     return F.when(d.isNotNull() & ~F.isnan(d), d.try_cast("int").cast("string"))
 
 
-def prepare_registrations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def prepare_registrations(raw: DataFrame, keep: tuple[str, ...] = (), names: dict[str, str] = RAW_TO_PREPARED) -> DataFrame:
     """Raw records as the 15 load-ready columns, one output row per input row.
 
     Missing text is '' (as the load-ready file holds it); the utility list is
     reduced to its first provider; the district becomes integer text.
-    ``keep`` names extra input columns to carry along.
+    ``keep`` names extra input columns to carry along, ``names`` the input column
+    of each load-ready one.
     """
     cols = []
-    for out, src in RAW_TO_PREPARED.items():
+    for out, src in names.items():
         c = F.col(src)
         if out == "ElectricUtility":
             c = first_provider(empty_to_null(c))

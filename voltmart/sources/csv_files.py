@@ -33,19 +33,21 @@ def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Raw registration files (header, quoted fields) as typed raw records.
 
     Fields are read as text under the delivered header names, missing tokens
     become null, and each column is cast to its declared raw type (a value
-    that does not parse becomes null rather than failing the read).
+    that does not parse becomes null rather than failing the read). With
+    ``line_breaks``, quoted fields may hold line breaks, which all become line
+    feeds; each file is then read by one task.
     """
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in CSV_HEADER_NAMES])
     df = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
         .schema(text_schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltmart.operators.ordering import sort_rows
 from voltmart.sources.store import current_version, write_version
 
 
@@ -16,7 +17,7 @@ def export_report(df: DataFrame, path: str) -> str:
     so gathering it into one file is cheap; the rows are sorted before the
     single-partition coalesce, which keeps their order.
     """
-    out = df.orderBy("Rank").drop("Rank").coalesce(1)
+    out = sort_rows(df, [F.col("Rank")]).drop("Rank").coalesce(1)
     writer = out.write.option("header", False).option("nullValue", "").option(
         "escape", '"'
     ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
