@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 # 'POINT (x y)' with two decimal numbers: x is longitude, y latitude.
 POINT_PATTERN = r"^POINT \(([-+]?(?:\d+\.?\d*|\.\d+)) ([-+]?(?:\d+\.?\d*|\.\d+))\)$"
 
@@ -48,7 +44,7 @@ def location_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     features = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="RegionId").fit(features)
     if model.summary.numIter >= max_iter:
-        log.warning("Regions had not settled after %d refinements", max_iter)
+        raise RuntimeError(f"Regions had not settled after {max_iter} refinements")
     assigned = model.transform(features)
     centres = model.clusterCenters()
     spark = rows.sparkSession
