@@ -151,8 +151,8 @@ def run_hourly_counts(spark: SparkSession, feed: DataFrame, root: str) -> DataFr
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed of an input folder, one file for each micro-batch."""
-    return stream_table(spark, data_dir, "registration_changes", REGISTRATION_CHANGE, max_files=1)
+    """The change feed of an input folder."""
+    return stream_table(spark, data_dir, "registration_changes", REGISTRATION_CHANGE)
 
 
 def dedup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,6 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, sink_root: str) -> Dat
 
 
 def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest over the delivered line table of ``data_dir``, one file per batch."""
-    lines = stream_table(spark, data_dir, "raw_csv_lines", RAW_CSV_LINE, max_files=1)
+    """The ingest over the delivered line table of ``data_dir``."""
+    lines = stream_table(spark, data_dir, "raw_csv_lines", RAW_CSV_LINE)
     return run_csv_ingest(spark, lines, output_dir(spark, "streams/csv_deliveries", data_dir))
