@@ -118,9 +118,13 @@ Watch = Returns | Silences
 def start_watch(feed: DataFrame, root: str, watch: Watch, available_now: bool = True) -> StreamingQuery:
     """Start watching a streaming feed; findings are read with :func:`findings`."""
 
+    # A batch's own session cannot fit partitions to their data; what is stored is read by the feed's.
+    spark = feed.sparkSession
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark, part = batch.sparkSession, lambda name, n=batch_id: posixpath.join(root, name, str(n))
-        new = replace_table(batch.where(watch.takes()).select(*CHANGE), part("changes"))
+        part = lambda name, n=batch_id: posixpath.join(root, name, str(n))
+        replace_table(batch.where(watch.takes()).select(*CHANGE), part("changes"))
+        new = open_table(spark, part("changes"))
         rows, before = new.withColumn("again", F.lit(False)), None
         if batch_id > 0 and current_version(spark, part("open", batch_id - 1)):
             held = open_table(spark, part("open", batch_id - 1))
@@ -145,7 +149,7 @@ def start_watch(feed: DataFrame, root: str, watch: Watch, available_now: bool =
         mark = spark.range(1).select(*[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in CHANGE if c != "received_at"], F.timestamp_micros(clock).alias("received_at"))
         replace_table(followed.where(watch.open(clock)).select(*CHANGE).unionByName(mark), part("open"))
 
-    writer = distinct_changes(feed).writeStream.foreachBatch(step).option("checkpointLocation", posixpath.join(root, "_checkpoints"))
+    writer = distinct_changes(feed.select(*CHANGE)).writeStream.foreachBatch(step).option("checkpointLocation", posixpath.join(root, "_checkpoints"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
