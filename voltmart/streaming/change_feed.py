@@ -106,7 +106,7 @@ def start_hourly_counts(feed: DataFrame, root: str, available_now: bool = True)
             windows = windows.unionByName(before.where(~_has_closed(clock)))
         # Every window carries the clock on, so it never runs back when batches arrive out of order.
         windows = _added_up(windows, F.greatest(F.max("latest_us"), clock).alias("latest_us"))
-        written[batch_id] = write_version(spark, posixpath.join(root, "windows", str(batch_id)), windows.coalesce(1).write.parquet)
+        written[batch_id] = write_version(spark, posixpath.join(root, "windows", str(batch_id)), windows.repartition(1).write.parquet)
         windows = spark.read.parquet(written[batch_id])
         closed = windows.where(_has_closed(_clock(windows))).drop("latest_us")
         if not closed.isEmpty():
@@ -116,7 +116,7 @@ def start_hourly_counts(feed: DataFrame, root: str, available_now: bool = True)
             delete_folder(spark, written.pop(batch_id - 2))
 
     writer = (
-        distinct_changes(feed)
+        distinct_changes(feed.select("change_id", "change_kind", "effective_at", "received_at"))
         .writeStream.foreachBatch(count)
         .option("checkpointLocation", posixpath.join(root, "_checkpoints", "hourly_windows"))
     )
