@@ -65,3 +65,22 @@ def test_ordering_operators(spark):
     assert "h" not in ranked.columns and {r.k: r.Rank for r in ranked.collect()} == {"c": 1, "a": 2, "b": 3, "d": 4}
     levels = category_order(df, "k", ["c", "a"], "pos")
     assert {r.k: r.pos for r in levels.collect()} == {"a": 2, "b": None, "c": 1, "d": None}
+
+
+def test_stored_rows_are_keyed_where_they_lie(spark, tmp_path):
+    rows = [(f"f{f}", r) for f in (2, 0, 1) for r in range(0, 300, 3)]
+    schema = "file string, pos long"
+
+    def keyed(name, *parts):
+        for part in parts:
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        return keys.key_stored_rows(spark.read.parquet(str(tmp_path / name)), "K", ["file"], "pos", ["file"])
+
+    expected = [(*row, n) for n, row in enumerate(sorted(rows), 1)]
+    # A file cut in two, and two files written by one task.
+    in_order = keyed("in_order", rows[150:], rows[:50], rows[50:150])
+    assert sorted(map(tuple, in_order.collect())) == expected
+    wide = "hashpartitioning(file"  # no shuffle of the rows themselves
+    assert wide not in in_order._jdf.queryExecution().executedPlan().toString()
+    shuffled = keyed("shuffled", rows[::2], rows[1::2])
+    assert sorted(map(tuple, shuffled.collect())) == expected
