@@ -46,7 +46,9 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     ``base`` holds ``dol_vehicle_id`` and the record columns; it is made
     distinct. A vehicle whose last change is a retirement has no row.
     """
-    base_rows = base.select("dol_vehicle_id", *CHANGE_RECORD_COLUMNS).distinct()
+    columns = ["dol_vehicle_id", *CHANGE_RECORD_COLUMNS]
+    # Few rows repeat, so a task that read a whole file split would hold all of it to find them.
+    base_rows = base.select(*columns).repartition(*columns).distinct()
     ensure_checkpoint_dir(base.sparkSession)
     last = last_change_per_vehicle(changes).checkpoint()
     changed = last.select("dol_vehicle_id")
