@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 from voltmart.operators.differences import differing_rows
+from voltmart.operators.hash_ranges import mark_ranges, pick
 
 
 def test_differences_against_counting(spark):
@@ -19,3 +20,25 @@ def test_differences_against_counting(spark):
     # Nulls in other places are other rows.
     moved = [spark.createDataFrame([r], schema) for r in ((None, "a", 1), ("a", None, 1))]
     assert differing_rows(*moved).count() == 2
+
+
+def test_rows_stay_in_place_until_differences_are_known(spark):
+    # Made-up tables that differ in one row; no table is taken to be small enough to be sent whole.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.range(5_000).selectExpr("id", "CAST(id AS string) AS name")
+    spark.conf.set(limit, "-1")
+    try:
+        found = differing_rows(before, before.where("id != 77"))
+        assert [tuple(r) for r in found.collect()] == [(77, "77", 1, 0)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_ranges_pick_rows_and_the_rest(spark):
+    rows = spark.range(1 << 14).withColumnRenamed("id", "_range")
+    wanted = {0, 63, 64, 4095, 4096, 9_999}
+    marks = mark_ranges(rows.where(rows["_range"].isin(wanted)))
+    assert {r[0] for r in pick(rows, marks).collect()} == wanted
+    assert {r[0] for r in pick(rows, marks, marked=False).collect()} == set(range(1 << 14)) - wanted

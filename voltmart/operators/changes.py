@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.text import contains_ignore_case, trim_spaces
+from voltmart.operators.hash_ranges import mark_ranges, pick, range_of, row_parts
 from voltmart.operators.sequences import global_sequence, with_neighbour
 from voltmart.operators.star import join_dimension
 from voltmart.schemas import CHANGE_RECORD_COLUMNS
@@ -40,6 +41,17 @@ def last_change_per_vehicle(changes: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    """Distinct rows of a table in which few repeat: only rows that may repeat are shuffled whole."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*row_parts(rows.columns)))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    marks = mark_ranges(repeated.select(range_of("_hash").alias("_range")))
+    hashed = hashed.withColumn("_range", range_of("_hash"))
+    single, others = (pick(hashed, marks, marked).select(*rows.columns) for marked in (False, True))
+    # Brought together first: a task that read a whole file split would hold all its rows to find copies.
+    return single.unionByName(others.repartition(*rows.columns).distinct())
+
+
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Current registrations: base rows of untouched vehicles plus the last image of changed ones.
 
@@ -47,8 +59,7 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     distinct. A vehicle whose last change is a retirement has no row.
     """
     columns = ["dol_vehicle_id", *CHANGE_RECORD_COLUMNS]
-    # Few rows repeat, so a task that read a whole file split would hold all of it to find them.
-    base_rows = base.select(*columns).repartition(*columns).distinct()
+    base_rows = _distinct_rows(base.select(*columns))
     ensure_checkpoint_dir(base.sparkSession)
     last = last_change_per_vehicle(changes).checkpoint()
     changed = last.select("dol_vehicle_id")
